@@ -1,0 +1,44 @@
+"""Bounded-memory frequency summaries (Misra-Gries), merged across partitions."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(counts: pd.Series, m: int) -> pd.Series:
+    """Misra-Gries reduction: keep at most ``m`` counters, subtracting the
+    (m+1)-th largest count from all of them."""
+    if len(counts) <= m:
+        return counts
+    cut = counts.nlargest(m + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept[kept > 0]
+
+
+def frequent_items(df: DataFrame, group: str, item: str, m: int) -> DataFrame:
+    """(group, item, estimate): per group, at most ``m`` items with Misra-Gries
+    estimates (never above the true count, at most N/(m+1) below it)."""
+    schema = T.StructType([T.StructField(group, df.schema[group].dataType),
+                           T.StructField(item, T.StringType()),
+                           T.StructField("estimate", T.LongType())])
+
+    def local(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for g, sub in pdf.groupby(group, dropna=False, sort=False):
+                c = sub[item].value_counts(dropna=False)
+                prev = acc.get(g)
+                acc[g] = _reduce(c if prev is None else prev.add(c, fill_value=0), m)
+        for g, c in acc.items():
+            yield pd.DataFrame({group: [g] * len(c), item: c.index.tolist(), "estimate": c.values.astype("int64")})
+
+    def merge(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        c = _reduce(pdf.groupby(item, dropna=False)["estimate"].sum(), m)
+        return pd.DataFrame({group: [key[0]] * len(c), item: c.index.tolist(),
+                             "estimate": c.values.astype("int64")})
+
+    partial = df.select(group, item).mapInPandas(local, schema)
+    return partial.groupBy(group).applyInPandas(merge, schema)
