@@ -19,6 +19,7 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, Normalizer, RegexT
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsriver import vocab
 from newsriver.functions import text
@@ -62,7 +63,8 @@ def truncate_text(s, limit: int):
     return len(toks), False, s
 
 
-@F.pandas_udf("struct<tokens:int,truncated:boolean,model_input:string>")
+@F.pandas_udf(T.StructType([T.StructField("tokens", T.IntegerType()), T.StructField("truncated", T.BooleanType()),
+                             T.StructField("model_input", T.StringType())]))
 def _truncate_udf(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for s in batches:
         rows = [truncate_text(v, vocab.MODEL_INPUT_TOKENS) for v in s]

@@ -14,6 +14,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -42,3 +43,37 @@ def warehouse(spark: SparkSession, data_root: str) -> str:
     """
     key = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/newsriver-warehouse/{key}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers.
+
+    Zips the package once per application into the shared checkpoint folder and
+    adds it with ``addPyFile`` (the usual ``--py-files`` route), so UDFs work
+    whatever the workers' working directory is.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        raise RuntimeError("ship the package with --py-files when the checkpoint folder is remote")
+    folder = root.replace("file:", "", 1) if root.startswith("file:") else root
+    target = os.path.join(folder, f"newsriver-{app}.zip")
+    if not os.path.exists(target):
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for base, _dirs, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(base, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
