@@ -109,23 +109,36 @@ def extract_keywords(spark: SparkSession, root: str) -> DataFrame:
     return en.tfidf_keywords(m, "msg_offset", "model_input", store_idf(spark, root))
 
 
+class Enricher:
+    """Category, keywords and embedding with models fitted once on the store and
+    then applied frozen (batch boundaries do not change results)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.classifier = fitted_classifier(spark, root)
+        self.idf = store_idf(spark, root).cache()
+        self.embedder = fitted_embedder(spark, root)
+
+    def apply(self, inputs: DataFrame) -> DataFrame:
+        """For rows with ``msg_offset`` and ``model_input``. Each step falls back on
+        its own: a failed category is the unclassified value, failed keywords and
+        embedding are empty lists, and each failure sets only its own flag."""
+        base = inputs.select("msg_offset", "model_input")
+        cat = en.classify(self.classifier, base, "model_input").select("msg_offset", "category")
+        kws = en.tfidf_keywords(base, "msg_offset", "model_input", self.idf)
+        emb = en.embed(self.embedder, base, "model_input").select("msg_offset", "embedding")
+        j = base.join(cat, "msg_offset", "left").join(kws, "msg_offset", "left").join(emb, "msg_offset", "left")
+        return j.select(
+            "msg_offset",
+            F.coalesce("category", F.lit(vocab.UNCLASSIFIED)).alias("category"),
+            F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
+            F.coalesce("embedding", F.array().cast("array<float>")).alias("embedding"),
+            F.col("category").isNull().alias("category_failed"),
+            F.col("keywords").isNull().alias("keywords_failed"),
+            (F.col("embedding").isNull() | (F.size("embedding") != vocab.EMBEDDING_DIM)).alias("embedding_failed"))
+
+
 def enrich(spark: SparkSession, root: str, inputs: DataFrame) -> DataFrame:
-    """Category, keywords and embedding for rows with ``msg_offset`` and
-    ``model_input``. Each step falls back on its own: a failed category is the
-    unclassified value, failed keywords and embedding are empty lists."""
-    base = inputs.select("msg_offset", "model_input")
-    cat = en.classify(fitted_classifier(spark, root), base, "model_input").select("msg_offset", "category")
-    kws = en.tfidf_keywords(base, "msg_offset", "model_input", store_idf(spark, root))
-    emb = en.embed(fitted_embedder(spark, root), base, "model_input").select("msg_offset", "embedding")
-    j = base.join(cat, "msg_offset", "left").join(kws, "msg_offset", "left").join(emb, "msg_offset", "left")
-    return j.select(
-        "msg_offset",
-        F.coalesce("category", F.lit(vocab.UNCLASSIFIED)).alias("category"),
-        F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
-        F.coalesce("embedding", F.array().cast("array<float>")).alias("embedding"),
-        F.col("category").isNull().alias("category_failed"),
-        F.col("keywords").isNull().alias("keywords_failed"),
-        (F.col("embedding").isNull() | (F.size("embedding") != vocab.EMBEDDING_DIM)).alias("embedding_failed"))
+    return Enricher(spark, root).apply(inputs)
 
 
 def enrich_articles(spark: SparkSession, root: str) -> DataFrame:

@@ -29,9 +29,17 @@ STAGED_COLUMNS = ["msg_offset", "broker_ts", "value", "title", "url", "summary",
 class Loader:
     """The stores one load writes to, under the warehouse of a data root."""
 
-    def __init__(self, spark: SparkSession, root: str, load_id: str = "batch"):
+    def __init__(self, spark: SparkSession, root: str, load_id: str = "batch",
+                 enricher: enrich_plan.Enricher | None = None, wh: str | None = None):
         self.spark, self.root, self.load_id = spark, root, str(load_id)
-        self.wh = warehouse(spark, root)
+        self.wh = wh or warehouse(spark, root)
+        self._enricher = enricher
+
+    @property
+    def enricher(self) -> enrich_plan.Enricher:
+        if self._enricher is None:
+            self._enricher = enrich_plan.Enricher(self.spark, self.root)
+        return self._enricher
 
     def unit(self, table: str) -> str:
         return f"{self.wh}/{table}/load={self.load_id}"
@@ -65,7 +73,7 @@ class Loader:
             valid = msg.clean(msg.with_dates(parsed.filter(F.col("parse_ok"))))
             valid = valid.withColumn("file_name", msg.landing_file_name(F.col("title"), F.col("iso_text")))
             valid = valid.withColumn("model_input", en.truncate(F.col("content"))["model_input"])
-            e = enrich_plan.enrich(self.spark, self.root, valid)
+            e = self.enricher.apply(valid)
             staged = valid.join(e, "msg_offset").select(*STAGED_COLUMNS)
             tables.commit_once(staged, path)
         return self.spark.read.parquet(path)
@@ -84,11 +92,8 @@ class Loader:
         return tables.commit_once(docs, self.unit("search_appended"))
 
     def land(self, staged: DataFrame) -> DataFrame:
-        path = self.unit("landing")
-        if not tables.committed(self.spark, path):
-            recs = load.landing_records(staged, self.landed_names_before())
-            recs.write.mode("overwrite").partitionBy("day").parquet(path)
-        return self.spark.read.parquet(path)
+        recs = load.landing_records(staged, self.landed_names_before())
+        return tables.commit_once(recs, self.unit("landing"), partition_by=["day"])
 
     def audit(self, messages: DataFrame, staged: DataFrame, inserted: DataFrame, landed: DataFrame) -> DataFrame:
         rows = load.audit(msg.parse(messages), staged, inserted, landed) \

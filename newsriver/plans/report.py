@@ -138,8 +138,9 @@ def archive_landing(spark: SparkSession, root: str,
                     .filter(F.col("write_ts").isNull() | (F.col("write_ts") < cutoff))
                     .withColumn("archive_day", dates.local_date(F.col("write_ts")))
                     .select("file_name", "modified_at", "body", "body_sha", "archive_day"))
-        archived.write.mode("overwrite").partitionBy("archive_day").parquet(unit)
-    done = spark.read.parquet(unit)
+        done = tables.commit_once(archived, unit, partition_by=["archive_day"])
+    else:
+        done = spark.read.parquet(unit)
     keys = done.select("file_name", "modified_at", "body_sha")
     live_keyed = live.withColumn("body_sha", F.sha2("body", 256))
     if not live_keyed.join(keys, ["file_name", "modified_at", "body_sha"], "left_semi").isEmpty():

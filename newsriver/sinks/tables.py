@@ -45,7 +45,19 @@ def commit_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(path)
-    return spark.read.format(fmt).schema(df.schema).load(path) if fmt != "parquet" else spark.read.parquet(path)
+    # The known schema also covers an empty partitioned write, which leaves no data files.
+    return spark.read.format(fmt).schema(df.schema).load(path)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when a folder holds at least one data file (hidden files excluded)."""
+    fs, p = _fs(spark, path)
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        name = it.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def committed_units(spark: SparkSession, table: str, prefix: str) -> list[str]:
@@ -56,7 +68,8 @@ def committed_units(spark: SparkSession, table: str, prefix: str) -> list[str]:
 
 def read_units(spark: SparkSession, table: str, prefix: str, exclude: str | None = None) -> DataFrame | None:
     """Union of committed units of a table, optionally leaving one unit out."""
-    names = [n for n in committed_units(spark, table, prefix) if n != f"{prefix}={exclude}"]
+    names = [n for n in committed_units(spark, table, prefix)
+             if n != f"{prefix}={exclude}" and has_data(spark, f"{table}/{n}")]
     if not names:
         return None
     return spark.read.option("basePath", table).parquet(*[f"{table}/{n}" for n in names])
