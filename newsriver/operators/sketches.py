@@ -33,12 +33,17 @@ def frequent_items(df: DataFrame, group: str, item: str, m: int) -> DataFrame:
                 prev = acc.get(g)
                 acc[g] = _reduce(c if prev is None else prev.add(c, fill_value=0), m)
         for g, c in acc.items():
-            yield pd.DataFrame({group: [g] * len(c), item: c.index.tolist(), "estimate": c.values.astype("int64")})
+            if len(c):
+                yield _frame(g, c)
 
     def merge(key, pdf: pd.DataFrame) -> pd.DataFrame:
         c = _reduce(pdf.groupby(item, dropna=False)["estimate"].sum(), m)
-        return pd.DataFrame({group: [key[0]] * len(c), item: c.index.tolist(),
-                             "estimate": c.values.astype("int64")})
+        return _frame(key[0], c)
+
+    def _frame(g, c: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({group: pd.Series([g] * len(c), dtype=object),
+                             item: pd.Series(c.index.tolist(), dtype=object),
+                             "estimate": pd.Series(c.values, dtype="int64")})
 
     partial = df.select(group, item).mapInPandas(local, schema)
     return partial.groupBy(group).applyInPandas(merge, schema)
