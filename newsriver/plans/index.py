@@ -25,7 +25,7 @@ def search_index(spark: SparkSession, root: str) -> DataFrame:
 def orphan_search_docs(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose article is gone from the store, or that carry no id."""
     docs = read_table(spark, root, "search_docs").select("doc_id", "id")
-    return store.orphans(docs, read_table(spark, root, "news_article"))
+    return store.orphans(docs, read_table(spark, root, "news_article")).select("doc_id", "id")
 
 
 def reconcile_search_index(spark: SparkSession, root: str, allow_empty_store: bool = False) -> DataFrame:
