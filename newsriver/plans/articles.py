@@ -76,3 +76,31 @@ def keyword_topic_groups(spark: SparkSession, root: str, min_articles: int = 3)
     size = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(size, "component").select(F.col("node").alias("keyword"),
                                                F.col("component").alias("group_key"), "group_size")
+
+
+# Reference SQL (DuckDB, tables as views under their names). Seoul has a fixed +09:00
+# offset, so the Seoul date is the UTC instant shifted by nine hours.
+CATEGORY_DAILY_COUNTS_SQL = """
+WITH a AS (SELECT CAST(make_timestamp(epoch_us(write_date) + 32400000000) AS DATE) AS day, category
+           FROM news_article)
+SELECT day, category, count(*) AS articles,
+       count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM a GROUP BY day, category
+"""
+
+WRITER_DAILY_OUTPUT_SQL = """
+SELECT writer, CAST(make_timestamp(epoch_us(write_date) + 32400000000) AS DATE) AS day,
+       count(*) AS articles, count(DISTINCT category) AS categories
+FROM news_article GROUP BY 1, 2
+"""
+
+TOP_KEYWORDS_BY_CATEGORY_SQL = """
+WITH occ AS (
+  SELECT CAST(make_timestamp(epoch_us(write_date) + 32400000000) AS DATE) AS day, category,
+         unnest(keywords) AS keyword
+  FROM news_article),
+c AS (SELECT day, category, keyword, count(*) AS count FROM occ WHERE keyword IS NOT NULL
+      GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY day, category ORDER BY count DESC, keyword) AS rank FROM c)
+SELECT day, category, CAST(rank AS INTEGER) AS rank, keyword, count FROM r WHERE rank <= 3
+"""

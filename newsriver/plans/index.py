@@ -107,3 +107,33 @@ def store_consistency_summary(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the checks above.
+ORPHAN_SEARCH_DOCS_SQL = """
+SELECT d.doc_id, d.id FROM search_docs d
+WHERE d.id IS NULL OR NOT EXISTS (SELECT 1 FROM news_article a WHERE a.id = d.id)
+"""
+
+MISSING_SEARCH_DOCS_SQL = """
+SELECT a.id, a.url, a.title, a.write_date FROM news_article a
+WHERE NOT EXISTS (SELECT 1 FROM search_docs d WHERE d.id = a.id)
+"""
+
+DUPLICATE_SEARCH_DOCS_SQL = """
+SELECT id, count(*) AS docs, list_sort(list(doc_id)) AS doc_ids
+FROM search_docs WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+
+SEARCH_DOC_DRIFT_SQL = """
+SELECT doc_id, id, fields FROM (
+  SELECT d.doc_id, d.id, list_filter([
+    CASE WHEN d.title IS DISTINCT FROM a.title THEN 'title' END,
+    CASE WHEN d.writer IS DISTINCT FROM a.writer THEN 'writer' END,
+    CASE WHEN d.category IS DISTINCT FROM a.category THEN 'category' END,
+    CASE WHEN d.content IS DISTINCT FROM a.content THEN 'content' END,
+    CASE WHEN d.url IS DISTINCT FROM a.url THEN 'url' END,
+    CASE WHEN d.keywords IS DISTINCT FROM a.keywords THEN 'keywords' END], lambda x: x IS NOT NULL) AS fields
+  FROM search_docs d JOIN news_article a ON d.id = a.id)
+WHERE len(fields) > 0
+"""
