@@ -105,27 +105,32 @@ def tfidf_keywords(docs: DataFrame, key: str, text_col: str, idf: DataFrame, k:
 
 # ---------------------------------------------------------------- category
 
+def classifier_terms(text_col: Column) -> Column:
+    """Word tokens plus the character bigrams inside each token. Korean particles
+    attach to nouns ("골프를", "골프에"); bigrams let such forms share evidence."""
+    toks = text.tokens(F.coalesce(text_col, F.lit("")))
+    grams = F.flatten(F.transform(toks, lambda t: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(t) - 1, F.lit(1))), lambda i: F.concat(F.lit("#"), F.substring(t, i, 2)))))
+    return F.concat(toks, grams)
+
+
 def fit_classifier(training: DataFrame, text_col: str = "content", label_col: str = "gold") -> PipelineModel:
-    """Multinomial naive Bayes over hashed token counts, labels as category text."""
-    tok = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TOKEN_PATTERN, minTokenLength=2)
-    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 18)
+    """Multinomial naive Bayes over hashed term counts, labels as category text."""
+    tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 18)
     idx = StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="skip")
     nb = NaiveBayes(featuresCol="_tf", labelCol="_label", predictionCol="_pred",
                     probabilityCol="_prob", rawPredictionCol="_raw", smoothing=0.5)
-    model = Pipeline(stages=[tok, tf, idx, nb]).fit(training)
-    labels = model.stages[2].labels
-    back = IndexToString(inputCol="_pred", outputCol="_category", labels=labels)
+    data = training.withColumn("_terms", classifier_terms(F.col(text_col)))
+    model = Pipeline(stages=[tf, idx, nb]).fit(data)
+    back = IndexToString(inputCol="_pred", outputCol="_category", labels=model.stages[1].labels)
     return PipelineModel(stages=[*model.stages, back])
 
 
 def classify(model: PipelineModel, df: DataFrame, text_col: str = "content",
              out_col: str = "category") -> DataFrame:
     """Adds ``out_col``: one of the categories, else the unclassified value."""
-    tok, tf, _indexer, nb, back = model.stages
-    stages = [RegexTokenizer(inputCol="_ctext", outputCol=tok.getOutputCol(), pattern=tok.getPattern(),
-                             minTokenLength=tok.getMinTokenLength()), tf, nb, back]
-    out = PipelineModel(stages=stages).transform(
-        df.withColumn("_ctext", F.coalesce(F.col(text_col), F.lit(""))))
+    tf, _indexer, nb, back = model.stages
+    out = PipelineModel(stages=[tf, nb, back]).transform(df.withColumn("_terms", classifier_terms(F.col(text_col))))
     cat = (F.when(F.col("_category").isin(*vocab.CATEGORIES), F.col("_category"))
            .otherwise(F.lit(vocab.UNCLASSIFIED)))
     return out.select(*[c for c in df.columns if c != out_col], cat.alias(out_col))
