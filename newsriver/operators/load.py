@@ -58,10 +58,11 @@ def landing_records(staged: DataFrame, landed_names: DataFrame) -> DataFrame:
         F.to_date(F.substring("file_name", 1, 8), "yyyyMMdd").alias("day"))
 
 
-def audit(parsed: DataFrame, staged: DataFrame, inserted: DataFrame, landed: DataFrame) -> DataFrame:
-    """(stage, outcome, rows) with rows > 0."""
-    p = parsed.groupBy(F.when(F.col("parse_ok"), "ok").otherwise("invalid").alias("outcome")) \
-        .agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("parse"))
+def audit(quarantined: DataFrame, staged: DataFrame, inserted: DataFrame, landed: DataFrame) -> DataFrame:
+    """(stage, outcome, rows) with rows > 0, from the committed units of one load
+    (valid messages are the staged rows, invalid ones the quarantined rows)."""
+    p = (staged.select(F.lit("ok").alias("outcome")).unionByName(quarantined.select(F.lit("invalid").alias("outcome")))
+         .groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("parse")))
     ins = inserted.select("msg_offset", F.lit(True).alias("_ins"))
     s = accepted(staged).join(ins, "msg_offset", "left")
     store_outcome = (F.when(F.col("_ins"), "inserted").when(F.col("accepted"), "duplicate").otherwise("rejected"))

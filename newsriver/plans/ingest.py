@@ -96,7 +96,9 @@ class Loader:
         return tables.commit_once(recs, self.unit("landing"), partition_by=["day"])
 
     def audit(self, messages: DataFrame, staged: DataFrame, inserted: DataFrame, landed: DataFrame) -> DataFrame:
-        rows = load.audit(msg.parse(messages), staged, inserted, landed) \
+        quarantined = self.spark.read.schema("msg_offset bigint, broker_ts timestamp, value string, reason string") \
+            .parquet(self.unit("quarantine"))
+        rows = load.audit(quarantined, staged, inserted, landed) \
             .withColumn("run_id", F.lit(self.load_id))
         return tables.commit_once(rows, self.unit("load_audit"))
 
