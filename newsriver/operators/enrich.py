@@ -116,7 +116,7 @@ def classifier_terms(text_col: Column) -> Column:
 
 def fit_classifier(training: DataFrame, text_col: str = "content", label_col: str = "gold") -> PipelineModel:
     """Multinomial naive Bayes over hashed term counts, labels as category text."""
-    tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 18)
+    tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 16)
     idx = StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="skip")
     nb = NaiveBayes(featuresCol="_tf", labelCol="_label", predictionCol="_pred",
                     probabilityCol="_prob", rawPredictionCol="_raw", smoothing=0.5)

@@ -78,7 +78,7 @@ def fitted_classifier(spark: SparkSession, root: str) -> PipelineModel:
                 .filter(~lb.held_out(F.col("url"))))
     model = en.fit_classifier(training)
     model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return model
 
 
 def classify_category(spark: SparkSession, root: str) -> DataFrame:
