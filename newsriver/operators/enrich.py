@@ -1,6 +1,6 @@
 """Enrichment: model input truncation, keywords, category and embedding.
 
-The hosted models of the original pipeline are replaced by Spark-native models
+Hosted language and embedding models are replaced by Spark-native models
 fitted on the store: TF-IDF keywords, a multinomial naive Bayes category
 classifier trained on editor labels, and L2-normalised hashed TF-IDF vectors as
 embeddings. Fitted state (IDF table, pipeline models) is computed in batch and
