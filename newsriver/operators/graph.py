@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsriver.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of its component.
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
            .filter(F.col("src") != F.col("dst")).distinct())
     und = und.checkpoint()
     labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         via_edges = und.join(labels.withColumnRenamed("node", "src"), "src") \
             .select(F.col("dst").alias("node"), "label")
         prop = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
@@ -35,6 +36,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
-        if changed == 0:
-            break
     return labels.select("node", F.col("label").alias("component"))

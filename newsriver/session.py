@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import importlib
+import io
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,35 +49,30 @@ def warehouse(spark: SparkSession, data_root: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/newsriver-warehouse/{key}"
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by executor Python workers.
+def ship_package(spark: SparkSession, package: str = __package__) -> None:
+    """Make ``package`` importable by executor Python workers, once per application.
 
-    Zips the package once per application into the shared checkpoint folder and
-    adds it with ``addPyFile`` (the usual ``--py-files`` route), so UDFs work
-    whatever the workers' working directory is.
+    The package's source is zipped into the checkpoint folder through Spark's own
+    file system layer, so any store works, and added with ``addPyFile``. A package
+    that was itself loaded from an archive (``--py-files``) is there already.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    key = (sc.applicationId, package)
+    if key in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        raise RuntimeError("ship the package with --py-files when the checkpoint folder is remote")
-    folder = root.replace("file:", "", 1) if root.startswith("file:") else root
-    target = os.path.join(folder, f"newsriver-{app}.zip")
-    if not os.path.exists(target):
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-            for base, _dirs, files in os.walk(pkg_dir):
-                for f in files:
-                    if f.endswith(".py"):
-                        full = os.path.join(base, f)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(target)
-    _SHIPPED.add(app)
+    folder = Path(importlib.import_module(package).__file__).parent
+    if folder.is_dir():
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+            for file in sorted(folder.rglob("*.py")):
+                archive.write(file, file.relative_to(folder.parent))
+        target = f"{checkpoint_root(spark).rstrip('/')}/{package}-{sc.applicationId}.zip"
+        path = sc._jvm.org.apache.hadoop.fs.Path(target)
+        stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+        stream.write(packed.getvalue())
+        stream.close()
+        sc.addPyFile(path.toString())
+    _SHIPPED.add(key)
