@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from llm.buffers import Hasher, Texts, mix, text_slices, windows_within, word_bounds
 from newsriver.session import ship_package
 
-HOT_ANCHOR = 20_000
+HOT_ANCHOR = 10_000
 
 
 def byte_items(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +137,9 @@ def _repeats(found: pa.Table, windows: Windows, within: bool) -> pa.RecordBatch:
     spans = [np.zeros(0, np.int64)] * 3
     if len(ids):
         hashes, run, place = windows.unpack(found["windows"])
+        single = np.flatnonzero(found["windows"].is_null().to_numpy())
+        hashes = np.concatenate([hashes, found["key"].to_numpy()[single].view(np.uint64)])
+        run, place = np.concatenate([run, single]), np.concatenate([place, np.zeros(len(single), np.int64)])
         _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
         before = first[group]
         again = before != np.arange(len(hashes)) if within else ids[run[before]] != ids[run]
@@ -177,12 +180,13 @@ def repeated_spans(docs: DataFrame, windows: Windows, within: bool) -> DataFrame
                 hot = _chosen(runs, batch.column("hot"))
                 cold = _chosen(runs, batch.column("anchors")) & ~hot
                 single, of, _ = _ranges(runs.at[hot], runs.size[hot])
-                at, size = np.concatenate([runs.at[cold], single]), np.concatenate([runs.size[cold], np.ones(len(single), np.int64)])
-                key = np.concatenate([runs.anchor[cold], runs.sums(single, single + windows.width)]).view(np.int64)
-                owner = np.concatenate([runs.owner[cold], runs.owner[hot][of]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(ids[runs.texts.first + owner]), pa.array(at - runs.first[owner]), windows.pack(runs, at, size)],
-                    ["key", "id", "start", "windows"])
+                own = runs.sums(single, single + windows.width)  # says all about a window that is alone in its run
+                for key, at, owner, packed in (
+                        (runs.anchor[cold], runs.at[cold], runs.owner[cold], windows.pack(runs, runs.at[cold], runs.size[cold])),
+                        (own, single, runs.owner[hot][of], pa.nulls(len(single), pa.binary()))):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key.view(np.int64)), pa.array(ids[runs.texts.first + owner]), pa.array(at - runs.first[owner]), packed],
+                        ["key", "id", "start", "windows"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # runs of the last key, which the next batch may continue
