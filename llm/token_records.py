@@ -138,10 +138,10 @@ def records(content: bytes, id_type: str) -> Iterator[tuple[int, int, int, np.nd
     """(key, offset, size, ids) of each record of a shard; a damaged record raises ValueError."""
     view, at = memoryview(content), 0
     while at < len(view):
-        size, check = HEAD.unpack_from(view, at)
+        size, check = HEAD.unpack_from(view, at) if len(view) - at > HEAD.size else (0, -1)
         end = at + HEAD.size + size
         payload = view[at + HEAD.size : end]
-        if check != masked_crc(view[at : at + 8]) or struct.unpack_from("<I", view, end)[0] != masked_crc(payload):
+        if check != masked_crc(view[at : at + 8]) or end + 5 > len(view) or struct.unpack_from("<I", view, end)[0] != masked_crc(payload):
             raise ValueError(f"damaged record at byte {at}")
         yield struct.unpack_from("<q", payload)[0], at, end + 5 - at, np.frombuffer(payload[8:], id_type)
         at = end + 5
