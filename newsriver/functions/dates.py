@@ -19,11 +19,11 @@ _CANON_FMT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Extended ISO 8601 as the stores write it: date, 'T' or space, time with seconds,
 # optional fraction, optional Z or +-HH:MM.
 STORED_ISO = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?"
-              r"(Z|[+-]\d{2}:\d{2})?$")
+              r"(Z|[+-]\d{2}:\d{2})?\z")
 # What the loader accepts from a message: seconds and fraction optional, or a date alone.
 MESSAGE_ISO = (r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?"
-               r"(Z|[+-]\d{2}:\d{2})?)?$")
-BASIC_DATE = r"^(\d{4})(\d{2})(\d{2})$"
+               r"(Z|[+-]\d{2}:\d{2})?)?\z")
+BASIC_DATE = r"^(\d{4})(\d{2})(\d{2})\z"
 
 
 def _g(text: Column, pattern: str, idx: int) -> Column:

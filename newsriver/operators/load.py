@@ -11,6 +11,7 @@ from newsriver.operators import store
 from newsriver.operators.sequence import number_rows
 
 ARTICLE_COLUMNS = ["id", "url", "title", "writer", "write_date", "category", "content", "keywords", "embedding"]
+DOCUMENT_COLUMNS = ["doc_id", "id", "title", "writer", "write_date", "category", "content", "url", "keywords", "embedding"]
 INSERT_COLUMNS = ["id", "url", "msg_offset", "title", "writer", "write_date", "content"]
 LANDING_COLUMNS = ["file_name", "msg_offset", "title", "writer", "write_date", "category", "content", "link",
                    "keywords", "embedding"]
@@ -44,21 +45,22 @@ def documents(inserted: DataFrame, existing_doc_ids: DataFrame, salt: str) -> Da
     """One search document per inserted article."""
     docs = inserted.select("id", "title", "writer", F.col("iso_text").alias("write_date"), "category",
                            "content", "url", "keywords", "embedding")
-    return store.with_new_doc_ids(docs, existing_doc_ids, salt).select(
-        "doc_id", "id", "title", "writer", "write_date", "category", "content", "url", "keywords", "embedding")
+    return store.with_new_doc_ids(docs, existing_doc_ids, salt).select(*DOCUMENT_COLUMNS)
 
 
 def landing_records(staged: DataFrame, landed_names: DataFrame) -> DataFrame:
-    """First valid message per landing file name, unless the name exists already."""
+    """First valid message per landing file name, unless the name exists already, as fields and as the file's text."""
     first = first_per_key(staged.withColumnRenamed("url", "link"), "file_name")
     fresh = first.join(landed_names.select("file_name"), "file_name", "left_anti")
-    return fresh.select(
+    rows = fresh.select(
         "file_name", "msg_offset", "title", "writer", F.col("iso_text").alias("write_date"), "category",
         "content", "link", F.to_json("keywords").alias("keywords"), F.to_json("embedding").alias("embedding"),
         F.to_date(F.substring("file_name", 1, 8), "yyyyMMdd").alias("day"))
+    return rows.withColumns({"body": F.to_json(F.struct(*LANDING_COLUMNS[2:])), "modified_at": F.current_timestamp()})
 
 
-def audit(quarantined: DataFrame, staged: DataFrame, inserted: DataFrame, landed: DataFrame) -> DataFrame:
+def audit(quarantined: DataFrame, staged: DataFrame, inserted: DataFrame, indexed: DataFrame | None,
+          landed: DataFrame) -> DataFrame:
     """(stage, outcome, rows) with rows > 0, from the committed units of one load
     (valid messages are the staged rows, invalid ones the quarantined rows)."""
     p = (staged.select(F.lit("ok").alias("outcome")).unionByName(quarantined.select(F.lit("invalid").alias("outcome")))
@@ -68,8 +70,8 @@ def audit(quarantined: DataFrame, staged: DataFrame, inserted: DataFrame, landed
     store_outcome = (F.when(F.col("_ins"), "inserted").when(F.col("accepted"), "duplicate").otherwise("rejected"))
     st = s.groupBy(store_outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows")) \
         .withColumn("stage", F.lit("store"))
-    idx = inserted.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("written").alias("outcome"), "rows") \
-        .withColumn("stage", F.lit("index"))
+    idx = (inserted if indexed is None else indexed).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("failed" if indexed is None else "written").alias("outcome"), "rows").withColumn("stage", F.lit("index"))
     lw = staged.join(landed.select("msg_offset", F.lit(True).alias("_land")), "msg_offset", "left")
     ld = lw.groupBy(F.when(F.col("_land"), "written").otherwise("name_taken").alias("outcome")) \
         .agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("land"))

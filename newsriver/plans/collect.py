@@ -86,47 +86,52 @@ def new_messages(firsts: DataFrame, contents: DataFrame) -> DataFrame:
     return co.message_value(j)
 
 
-def collect_news(spark: SparkSession, root: str, run_id: str = "batch") -> DataFrame:
-    """Batch collect job.
-
-    Parses every poll with a fixed item schema, keeps links not recorded as seen
-    by earlier runs, attaches crawled bodies, numbers the messages in
-    first-sighting order and commits, once per run: the published messages (the
-    topic sink), the seen links, and a log of polls that failed or did not parse.
-    A rerun of a committed run returns what it published.
+def _collect(spark: SparkSession, root: str, wh: str) -> str:
+    """Publish the links first seen in polls after the last run; returns the committed unit."""
+    unit = tables.next_unit(spark, f"{wh}/topic")
+    polls = _polls(spark, root)
+    log = tables.read_units(spark, f"{wh}/poll_log", "run")
+    sent = tables.read_units(spark, f"{wh}/topic", "run")
+    if log is not None:
+        polls = polls.join(log.select("poll_id"), "poll_id", "left_anti")
+    decoded = co.decoded_polls(polls)
+    firsts = co.first_sightings(co.entries(decoded))
+    before = 0
+    if sent is not None:
+        firsts = firsts.join(sent.select("link"), "link", "left_anti")
+        before = sent.agg(F.max("seq")).first()[0] or 0
+    msgs = new_messages(firsts, fetched_contents(spark, root))
+    msgs = number_rows(msgs, [F.col(c) for c in co.SIGHTING] + [F.col("link")], start=before + 1, col="seq")
+    tables.commit_once(msgs.select(*MESSAGE_COLUMNS, "fetched_at"), unit)
+    ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False)) & F.coalesce("parsed", F.lit(False))
+    tables.commit_once(decoded.select("poll_id", "feed_id", "fetched_at", "http_status", ok.alias("ok")),
+                       tables.next_unit(spark, f"{wh}/poll_log"))
+    return unit
+
+
+def collect_news(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+    """Batch collect job; returns the messages that this run published.
+
+    Parses the polls that no earlier run has read, keeps links not published before, attaches
+    crawled bodies, numbers the messages in first-sighting order, and commits the messages (the
+    topic sink), then a log of the polls. After a failure in between, the next run reads the
+    same polls again and publishes none of their links twice.
     """
-    wh = warehouse(spark, root)
-    unit = f"{wh}/topic/run={run_id}"
-    if not tables.committed(spark, unit):
-        decoded = co.decoded_polls(_polls(spark, root))
-        firsts = co.first_sightings(co.entries(decoded))
-        seen = tables.read_units(spark, f"{wh}/seen_links", "run", exclude=run_id)
-        if seen is not None:
-            firsts = firsts.join(seen.select("link"), "link", "left_anti")
-        msgs = new_messages(firsts, fetched_contents(spark, root))
-        msgs = number_rows(msgs, [F.col(c) for c in co.SIGHTING] + [F.col("link")], start=1, col="seq")
-        tables.commit_once(decoded.filter(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
-                                          | ~F.col("parsed"))
-                           .select("poll_id", "feed_id", "fetched_at", "http_status", "parsed"),
-                           f"{wh}/poll_log/run={run_id}")
-        tables.commit_once(msgs.select("link", "seq", "poll_id", "fetched_at", "title"), f"{wh}/seen_links/run={run_id}")
-        tables.commit_once(msgs.select(*MESSAGE_COLUMNS, "fetched_at"), unit)
-    return spark.read.parquet(unit).select(*MESSAGE_COLUMNS)
-
-
-def raw_snapshots(spark: SparkSession, root: str, run_id: str = "batch") -> DataFrame:
-    """Raw-zone copy of each collected message under ``yyyyMMdd_HHmmss_<slug>.json``
-    (Seoul time of its first-sighting poll); a repeated name keeps the latest
-    message. Written as JSON records partitioned by Seoul day."""
-    wh = warehouse(spark, root)
-    collect_news(spark, root, run_id)
-    m = spark.read.parquet(f"{wh}/topic/run={run_id}")
+    return spark.read.parquet(_collect(spark, root, warehouse(spark, wh))).select(*MESSAGE_COLUMNS)
+
+
+def raw_snapshots(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+    """Collect, and copy each new message to the raw zone under ``yyyyMMdd_HHmmss_<slug>.json``
+    (Seoul time of its first-sighting poll); a repeated name keeps the latest message.
+    Written as JSON records partitioned by Seoul day."""
+    wh = warehouse(spark, wh)
+    unit = _collect(spark, root, wh)
+    m = spark.read.parquet(unit)
     wall = dates.local_wall(F.col("fetched_at"))
     name = F.concat(F.date_format(wall, "yyyyMMdd_HHmmss"), F.lit("_"),
                     text.slug(F.col("title"), 30, spaces_to_underscore=False), F.lit(".json"))
     named = m.withColumn("file_name", name).withColumn("day", F.to_date(wall))
     win = named.groupBy("file_name").agg(F.max_by(F.struct("link", "title", "seq", "summary", "published",
                                                             "author", "content", "day"), "seq").alias("w"))
-    rows = win.select("file_name", "w.*")
-    out = tables.commit_once(rows, f"{wh}/raw_zone/run={run_id}", partition_by=["day"], fmt="json")
+    out = tables.commit_once(win.select("file_name", "w.*"), unit.replace("/topic/", "/raw_zone/"), partition_by=["day"], fmt="json")
     return out.select("file_name", "link", "title", F.col("seq").cast("bigint"))

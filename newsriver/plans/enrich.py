@@ -11,6 +11,7 @@ from newsriver.operators import enrich as en
 from newsriver.operators import labels as lb
 from newsriver.operators import messages as msg
 from newsriver.session import read_table, warehouse
+from newsriver.sinks import tables
 
 CATEGORY_VALUES = [*vocab.CATEGORIES, vocab.UNCLASSIFIED]
 
@@ -36,12 +37,9 @@ def split_keyword_reply(reply):
 
 
 def split_keyword_replies(spark: SparkSession, root: str) -> DataFrame:
-    """Keyword replies rebuilt from the landing zone's keyword lists (joined with
-    ',' as a model reply would be) and split back into stored lists."""
-    from newsriver.plans.report import landed_records
-
-    r = landed_records(spark, root).select("file_name", F.array_join("keyword_list", ",").alias("reply"))
-    return r.select("file_name", "reply", split_keyword_reply(F.col("reply")).alias("keywords"))
+    """Every recorded keyword reply of the language model, split into the stored list; a failed call has none."""
+    r = read_table(spark, root, "model_replies").filter("step = 'keywords'")
+    return r.select("reply_id", "msg_offset", "reply", split_keyword_reply(F.col("reply")).alias("keywords"))
 
 
 def gold_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -69,10 +67,14 @@ def category_label_agreement(spark: SparkSession, root: str) -> DataFrame:
                     F.when(F.col("support") > 0, F.col("correct") / F.col("support")).cast("double").alias("recall"))
 
 
-def fitted_classifier(spark: SparkSession, root: str) -> PipelineModel:
-    """Fit the category classifier on labelled store rows (held-out links excluded)
-    and persist it where the streaming load finds it."""
-    path = f"{warehouse(spark, root)}/models/category"
+def fitted_classifier(spark: SparkSession, root: str, wh: str | None = None) -> PipelineModel:
+    """The category classifier, fitted on labelled store rows (held-out links excluded).
+
+    It is saved in the warehouse, and a warehouse that has one already keeps using it.
+    """
+    path = f"{warehouse(spark, wh)}/models/category"
+    if wh and tables.committed(spark, f"{path}/metadata"):
+        return PipelineModel.load(path)
     training = (read_table(spark, root, "news_article").select("url", "content")
                 .join(gold_labels(spark, root), "url")
                 .filter(~lb.held_out(F.col("url"))))
@@ -113,8 +115,8 @@ class Enricher:
     """Category, keywords and embedding with models fitted once on the store and
     then applied frozen (batch boundaries do not change results)."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.classifier = fitted_classifier(spark, root)
+    def __init__(self, spark: SparkSession, root: str, wh: str | None = None):
+        self.classifier = fitted_classifier(spark, root, wh)
         self.idf = store_idf(spark, root).cache()
         self.embedder = fitted_embedder(spark, root)
 

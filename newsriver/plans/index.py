@@ -6,69 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver.operators import store
-from newsriver.session import read_table, warehouse
+from newsriver.operators.load import DOCUMENT_COLUMNS
+from newsriver.plans import stores
+from newsriver.session import checkpoint_root, read_table, warehouse
 from newsriver.sinks import tables
 
-DOC_COLUMNS = ["doc_id", "id", "title", "writer", "write_date", "category", "content", "url", "keywords",
-               "embedding"]
-
-
-def search_index(spark: SparkSession, root: str) -> DataFrame:
-    """The search index as of now: the newest published version, else the input
-    table, plus documents appended by later repairs and loads."""
-    wh = warehouse(spark, root)
-    current = tables.current_version(spark, f"{wh}/search_index")
-    base = spark.read.parquet(current) if current else read_table(spark, root, "search_docs")
-    return base.select(*DOC_COLUMNS)
-
-
 def orphan_search_docs(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose article is gone from the store, or that carry no id."""
     docs = read_table(spark, root, "search_docs").select("doc_id", "id")
     return store.orphans(docs, read_table(spark, root, "news_article")).select("doc_id", "id")
 
 
-def reconcile_search_index(spark: SparkSession, root: str, allow_empty_store: bool = False) -> DataFrame:
-    """Delete orphaned documents and publish the pruned index as a new version.
+def reconcile_search_index(spark: SparkSession, root: str, allow_empty_store: bool = False, wh: str | None = None) -> DataFrame:
+    """Delete orphaned documents; returns the index after the job.
 
     Documents are snapshotted before store ids are read, so an article inserted
     meanwhile cannot be mistaken for a missing one. The whole index is checked.
     An empty store would orphan every document, so it is refused unless
     ``allow_empty_store``.
     """
-    wh = warehouse(spark, root)
-    current = tables.current_version(spark, f"{wh}/search_index")
-    snapshot = spark.read.parquet(current) if current else read_table(spark, root, "search_docs")
-    snapshot = snapshot.select(*DOC_COLUMNS)
-    ids = read_table(spark, root, "news_article").select("id")
+    wh = warehouse(spark, wh)
+    checkpoint_root(spark)
+    snapshot = stores.search_index(spark, root, wh).select("doc_id", "id", "url").checkpoint()
+    ids = stores.articles(spark, root, wh).select("id")
     if ids.isEmpty() and not allow_empty_store:
         raise RuntimeError("the article store is empty; refusing to prune the whole index")
-    kept = snapshot.join(store.orphans(snapshot.select("doc_id", "id"), ids).select("doc_id"),
-                         "doc_id", "left_anti")
-    if kept.count() != snapshot.count() or current is None:
-        current = tables.publish_version(kept, f"{wh}/search_index")
-    return spark.read.parquet(current).select("doc_id", "id", "url")
+    pruned = tables.commit_once(store.orphans(snapshot.select("doc_id", "id"), ids).select("doc_id"),
+                                tables.next_unit(spark, f"{wh}/search_pruned"))
+    return snapshot.join(pruned, "doc_id", "left_anti")
 
 
-def missing_search_docs(spark: SparkSession, root: str) -> DataFrame:
+def missing_search_docs(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """Stored articles that no search document points at."""
-    articles = read_table(spark, root, "news_article")
-    return store.missing(articles, read_table(spark, root, "search_docs")).select("id", "url", "title", "write_date")
-
-
-def repair_search_index(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild a document for every stored article that has none and append the
-    new documents to the index once (a rerun finds the committed repair)."""
-    unit = f"{warehouse(spark, root)}/search_index_repairs/run=batch"
-    if tables.committed(spark, unit):
-        return spark.read.parquet(unit).select(*DOC_COLUMNS)
-    docs = read_table(spark, root, "search_docs")
-    gone = store.missing(read_table(spark, root, "news_article"), docs)
+    gone = store.missing(stores.articles(spark, root, wh), stores.search_index(spark, root, wh))
+    return gone.select("id", "url", "title", "write_date")
+
+
+def repair_search_index(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+    """Add a document, rebuilt from the stored row, for every article that has none."""
+    wh = warehouse(spark, wh)
+    unit = tables.next_unit(spark, f"{wh}/search_repairs")
+    docs = stores.search_index(spark, root, wh)
+    gone = store.missing(stores.articles(spark, root, wh), docs)
     rebuilt = gone.select("id", "title", "writer",
                           store.stored_write_date_text(F.col("write_date")).alias("write_date"),
                           "category", "content", "url", "keywords", "embedding")
-    new_docs = store.with_new_doc_ids(rebuilt, docs, salt="repair").select(*DOC_COLUMNS)
-    return tables.commit_once(new_docs, unit).select(*DOC_COLUMNS)
+    return tables.commit_once(store.with_new_doc_ids(rebuilt, docs, salt=unit.rpartition("/")[2]).select(*DOCUMENT_COLUMNS), unit)
 
 
 def duplicate_search_docs(spark: SparkSession, root: str) -> DataFrame:

@@ -9,18 +9,21 @@ committed before the index reads them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver import vocab
 from newsriver.operators import enrich as en
 from newsriver.operators import load
 from newsriver.operators import messages as msg
 from newsriver.plans import enrich as enrich_plan
+from newsriver.plans import stores
 from newsriver.plans.topic import quarantine_rows
 from newsriver.session import read_table, warehouse
 from newsriver.sinks import tables
 
+LOG = logging.getLogger(__name__)
 STAGED_COLUMNS = ["msg_offset", "broker_ts", "value", "title", "url", "summary", "writer", "content",
                   "write_date", "is_fallback", "iso_text", "file_name", "model_input", "category", "keywords",
                   "embedding", "category_failed", "keywords_failed", "embedding_failed"]
@@ -29,39 +32,39 @@ STAGED_COLUMNS = ["msg_offset", "broker_ts", "value", "title", "url", "summary",
 class Loader:
     """The stores one load writes to, under the warehouse of a data root."""
 
-    def __init__(self, spark: SparkSession, root: str, load_id: str = "batch",
+    def __init__(self, spark: SparkSession, root: str, load_id: str | None = None,
                  enricher: enrich_plan.Enricher | None = None, wh: str | None = None):
-        self.spark, self.root, self.load_id = spark, root, str(load_id)
-        self.wh = wh or warehouse(spark, root)
+        self.spark, self.root, self.load_id = spark, root, load_id
+        self.wh = warehouse(spark, wh)
         self._enricher = enricher
 
+    def new_messages(self, messages: DataFrame) -> DataFrame:
+        """Messages after the last finished load. The load is named after the last of them, so an
+        interrupted load is taken up again, and one without new messages finds its work done."""
+        loads = tables.committed_units(self.spark, f"{self.wh}/load_audit", "load")
+        done = max((int(n.split("=", 1)[1]) for n in loads), default=-1)
+        last = messages.agg(F.max("msg_offset")).first()[0]
+        self.load_id = str(max(done, -1 if last is None else last))
+        return messages.filter((F.col("msg_offset") > done) & (F.col("msg_offset") <= int(self.load_id)))
+
     @property
     def enricher(self) -> enrich_plan.Enricher:
         if self._enricher is None:
-            self._enricher = enrich_plan.Enricher(self.spark, self.root)
+            self._enricher = enrich_plan.Enricher(self.spark, self.root, self.wh)
         return self._enricher
 
     def unit(self, table: str) -> str:
         return f"{self.wh}/{table}/load={self.load_id}"
 
-    def _others(self, table: str) -> DataFrame | None:
-        return tables.read_units(self.spark, f"{self.wh}/{table}", "load", exclude=self.load_id)
-
     # ---- state as of before this load
     def store_before(self) -> DataFrame:
-        base = read_table(self.spark, self.root, "news_article").select(*load.ARTICLE_COLUMNS)
-        more = self._others("store")
-        return base if more is None else base.unionByName(more.select(*load.ARTICLE_COLUMNS))
+        return stores.articles(self.spark, self.root, self.wh, exclude=self.load_id)
 
     def doc_ids_before(self) -> DataFrame:
-        base = read_table(self.spark, self.root, "search_docs").select("doc_id")
-        more = self._others("search_appended")
-        return base if more is None else base.unionByName(more.select("doc_id"))
+        return stores.search_index(self.spark, self.root, self.wh).select("doc_id")
 
     def landed_names_before(self) -> DataFrame:
-        base = read_table(self.spark, self.root, "landing_files").select("file_name")
-        more = self._others("landing")
-        return base if more is None else base.unionByName(more.select("file_name"))
+        return stores.landing_files(self.spark, self.root, self.wh).select("file_name")
 
     # ---- steps
     def stage(self, messages: DataFrame) -> DataFrame:
@@ -95,58 +98,61 @@ class Loader:
         recs = load.landing_records(staged, self.landed_names_before())
         return tables.commit_once(recs, self.unit("landing"), partition_by=["day"])
 
-    def audit(self, messages: DataFrame, staged: DataFrame, inserted: DataFrame, landed: DataFrame) -> DataFrame:
+    def audit(self, staged: DataFrame, inserted: DataFrame, indexed: DataFrame | None, landed: DataFrame) -> DataFrame:
         quarantined = self.spark.read.schema("msg_offset bigint, broker_ts timestamp, value string, reason string") \
             .parquet(self.unit("quarantine"))
-        rows = load.audit(quarantined, staged, inserted, landed) \
-            .withColumn("run_id", F.lit(self.load_id))
+        rows = load.audit(quarantined, staged, inserted, indexed, landed).withColumn("run_id", F.lit(self.load_id))
         return tables.commit_once(rows, self.unit("load_audit"))
 
-    def run(self, messages: DataFrame) -> dict[str, DataFrame]:
-        """Every sink in order: quarantine, staging, store, index, landing, audit."""
+    def run(self, messages: DataFrame) -> dict[str, DataFrame | None]:
+        """Every sink in order: quarantine, staging, store, index, landing, audit.
+
+        A failed index write is logged and stops no other sink; ``repair_search_index`` adds
+        the missing documents.
+        """
         staged = self.stage(messages)
         inserted = self.insert(staged)
-        docs = self.index(inserted)
+        try:
+            indexed = self.index(inserted)
+        except Exception:
+            LOG.exception("search index write of load %s failed", self.load_id)
+            indexed = None
         landed = self.land(staged)
-        audit = self.audit(messages, staged, inserted, landed)
-        return {"staged": staged, "inserted": inserted, "documents": docs, "landed": landed, "audit": audit}
-
-    def store_after(self) -> DataFrame:
-        base = read_table(self.spark, self.root, "news_article").select(*load.ARTICLE_COLUMNS)
-        more = tables.read_units(self.spark, f"{self.wh}/store", "load")
-        return base if more is None else base.unionByName(more.select(*load.ARTICLE_COLUMNS))
+        audit = self.audit(staged, inserted, indexed, landed)
+        return {"staged": staged, "inserted": inserted, "documents": indexed, "landed": landed, "audit": audit}
 
 
-def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "news_messages")
+def _loader(spark: SparkSession, root: str, wh: str | None) -> tuple[Loader, DataFrame]:
+    loader = Loader(spark, root, wh=wh)
+    return loader, loader.new_messages(read_table(spark, root, "news_messages"))
 
 
-def insert_new_articles(spark: SparkSession, root: str) -> DataFrame:
+def insert_new_articles(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """Store the first acceptable message of each new link; existing rows untouched."""
-    ld = Loader(spark, root)
-    return ld.insert(ld.stage(_messages(spark, root))).select(*load.INSERT_COLUMNS)
+    ld, messages = _loader(spark, root, wh)
+    return ld.insert(ld.stage(messages)).select(*load.INSERT_COLUMNS)
 
 
-def index_new_articles(spark: SparkSession, root: str) -> DataFrame:
+def index_new_articles(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """One new search document per article this load inserted."""
-    ld = Loader(spark, root)
-    return ld.index(ld.insert(ld.stage(_messages(spark, root))))
+    ld, messages = _loader(spark, root, wh)
+    return ld.index(ld.insert(ld.stage(messages)))
 
 
-def land_articles(spark: SparkSession, root: str) -> DataFrame:
+def land_articles(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """Landing records of this load: first message per new file name."""
-    ld = Loader(spark, root)
-    return ld.land(ld.stage(_messages(spark, root))).select(*load.LANDING_COLUMNS)
+    ld, messages = _loader(spark, root, wh)
+    return ld.land(ld.stage(messages)).select(*load.LANDING_COLUMNS)
 
 
-def ingest_news(spark: SparkSession, root: str) -> DataFrame:
-    """Full load; returns the article table after it."""
-    ld = Loader(spark, root)
-    ld.run(_messages(spark, root))
-    return ld.store_after().select(*load.ARTICLE_COLUMNS)
+def ingest_news(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+    """Load the messages that arrived since the last run; returns the article table after it."""
+    ld, messages = _loader(spark, root, wh)
+    ld.run(messages)
+    return stores.articles(spark, root, ld.wh)
 
 
-def load_audit(spark: SparkSession, root: str) -> DataFrame:
+def load_audit(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """Outcome counts per load stage for the batch load."""
-    ld = Loader(spark, root)
-    return ld.run(_messages(spark, root))["audit"].select("stage", "outcome", "rows")
+    ld, messages = _loader(spark, root, wh)
+    return ld.run(messages)["audit"].select("stage", "outcome", "rows")

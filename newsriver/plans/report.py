@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsriver import vocab
 from newsriver.functions import dates
 from newsriver.operators import keywords as kw
+from newsriver.plans import stores
 from newsriver.session import read_table, warehouse
 from newsriver.sinks import tables
 from newsriver.sources.landing import SCAN_COLUMNS, dated_records, scan_landing
@@ -18,18 +19,11 @@ from newsriver.sources.jsontext import decode_landing
 REPORT_COLUMNS = ["report_date", "covered_date", "rank", "keyword", "count"]
 
 
-def live_landing(spark: SparkSession, root: str) -> DataFrame:
-    """The live landing set: the newest published version, else the input table."""
-    current = tables.current_version(spark, f"{warehouse(spark, root)}/landing_live")
-    src = spark.read.parquet(current) if current else read_table(spark, root, "landing_files")
-    return src.select("file_name", "modified_at", "body")
-
-
-def landed_records(spark: SparkSession, root: str, report_date: str | None = None) -> DataFrame:
+def landed_records(spark: SparkSession, root: str, report_date: str | None = None, wh: str | None = None) -> DataFrame:
     """Distinct decoded landing records with a readable date (``write_ts``, ``day``),
     limited to the day before ``report_date`` when one is given."""
     where = kw.previous_day_predicate(report_date) if report_date else None
-    return dated_records(read_table(spark, root, "landing_files"), where)
+    return dated_records(stores.landing_files(spark, root, wh), where)
 
 
 def scan_landing_files(spark: SparkSession, root: str) -> DataFrame:
@@ -64,86 +58,74 @@ def top_keywords_trimmed(spark: SparkSession, root: str, report_date: str = voca
         landed_records(spark, root, report_date), trim=True), k)
 
 
-def _report_rows(top: DataFrame, report_date: date) -> DataFrame:
-    return top.select(F.lit(report_date).alias("report_date"),
-                      F.lit(report_date - timedelta(days=1)).alias("covered_date"),
-                      "rank", "keyword", "count")
+def _publish(spark: SparkSession, wh: str, rows: DataFrame, start: date, end: date) -> None:
+    """Commit the reports of all dates from ``start`` to ``end``, those without a row included."""
+    unit = tables.next_unit(spark, f"{wh}/daily_report_dates")
+    tables.commit_once(rows, unit.replace("/daily_report_dates/", "/daily_report/"))
+    tables.commit_once(spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("report_date")), unit)
 
 
-def _read_report(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(
-        F.col("report_date").cast("date"), "covered_date", "rank", "keyword", "count")
+def published_reports(spark: SparkSession, wh: str) -> DataFrame:
+    """The report table: for each date the rows of its latest report."""
+    dates_of = tables.read_units(spark, f"{wh}/daily_report_dates", "run")
+    rows = tables.read_units(spark, f"{wh}/daily_report", "run")
+    if dates_of is None or rows is None:
+        return spark.createDataFrame([], "report_date date, covered_date date, rank int, keyword string, count bigint")
+    latest = dates_of.groupBy("report_date").agg(F.max("run").alias("run"))
+    return rows.join(latest, ["report_date", "run"]).select(*REPORT_COLUMNS)
 
 
-def daily_keyword_report(spark: SparkSession, root: str,
-                         report_date: str = vocab.DEFAULT_REPORT_DATE) -> DataFrame:
+def daily_keyword_report(spark: SparkSession, root: str, report_date: str = vocab.DEFAULT_REPORT_DATE,
+                         wh: str | None = None) -> DataFrame:
     """Publish ``report_date``'s top ten keywords of the previous day, then archive
     the landed files the report could cover.
 
-    Only that date's partition of the report table is replaced, so a rerun leaves
-    one copy and other dates untouched. An empty window ends the job with no
-    report and no archiving.
+    Another run for the date replaces its report and no other. A day without any
+    landed record ends the job with no report and no archiving.
     """
-    rd = dates.as_date(report_date)
-    rows = _report_rows(top_keywords(spark, root, report_date), rd).cache()
-    try:
-        if rows.isEmpty():
-            return rows
-        table = f"{warehouse(spark, root)}/daily_report"
-        tables.overwrite_partitions(rows, table, ["report_date"])
-    finally:
-        rows.unpersist()
-    archive_landing(spark, root, report_date)
-    return _read_report(spark, table).filter(F.col("report_date") == F.lit(rd))
+    wh, day = warehouse(spark, wh), dates.as_date(report_date)
+    records = landed_records(spark, root, report_date, wh).select("keyword_list").cache()
+    if not records.isEmpty():
+        top = kw.top_keywords(kw.keyword_counts(records), 10)
+        _publish(spark, wh, top.select(F.lit(day).alias("report_date"), F.lit(day - timedelta(days=1)).alias("covered_date"),
+                                       "rank", "keyword", "count"), day, day)
+        archive_landing(spark, root, report_date, wh)
+    records.unpersist()
+    return published_reports(spark, wh).filter(F.col("report_date") == F.lit(day))
 
 
 def backfill_daily_reports(spark: SparkSession, root: str, start_date: str = "2026-03-03",
-                           end_date: str = "2026-03-31") -> DataFrame:
+                           end_date: str = "2026-03-31", wh: str | None = None) -> DataFrame:
     """The daily report for every date in [start_date, end_date] in one pass.
 
     All days are counted and ranked together (one aggregation, one per-day top-k)
-    instead of one job per date; each date's partition of the report table is then
-    replaced.
+    instead of one job per date. Every date of the range gets a new report, an empty
+    one included.
     """
-    start, end = dates.as_date(start_date), dates.as_date(end_date)
-    top = kw.daily_top(kw.daily_counts(landed_records(spark, root)))
-    rows = (top.withColumn("report_date", F.date_add("day", 1))
-            .filter((F.col("report_date") >= F.lit(start)) & (F.col("report_date") <= F.lit(end)))
+    wh, start, end = warehouse(spark, wh), dates.as_date(start_date), dates.as_date(end_date)
+    within = F.col("report_date").between(F.lit(start), F.lit(end))
+    top = kw.daily_top(kw.daily_counts(landed_records(spark, root, wh=wh)))
+    rows = (top.withColumn("report_date", F.date_add("day", 1)).filter(within)
             .select("report_date", F.col("day").alias("covered_date"), "rank", "keyword", "count"))
-    table = f"{warehouse(spark, root)}/daily_report"
-    tables.overwrite_partitions(rows, table, ["report_date"])
-    return _read_report(spark, table).filter(
-        (F.col("report_date") >= F.lit(start)) & (F.col("report_date") <= F.lit(end)))
+    _publish(spark, wh, rows, start, end)
+    return published_reports(spark, wh).filter(within)
 
 
-def archive_landing(spark: SparkSession, root: str,
-                    report_date: str = vocab.DEFAULT_REPORT_DATE) -> DataFrame:
+def archive_landing(spark: SparkSession, root: str, report_date: str = vocab.DEFAULT_REPORT_DATE,
+                    wh: str | None = None) -> DataFrame:
     """Move landed files dated before ``report_date`` (or unreadable) to a
-    day-partitioned archive, then publish the live set without them.
+    day-partitioned archive; returns the files that this run moved.
 
-    The archive for one report date is committed once; the live set is rewritten
-    as a new version only after that commit, and only the archived files leave it,
-    so files that arrived after the scan stay.
+    A file leaves the live set by being in a committed part of the archive, so files
+    that arrive meanwhile stay, and a failed run moves nothing.
     """
-    wh = warehouse(spark, root)
-    unit = f"{wh}/landing_archive/report_date={dates.as_date(report_date).isoformat()}"
-    live = live_landing(spark, root)
-    if not tables.committed(spark, unit):
-        cutoff = dates.day_start(report_date)
-        snap = (live.withColumn("body_sha", F.sha2("body", 256))
-                .dropDuplicates(["file_name", "modified_at", "body_sha"]))
-        rec = decode_landing(F.col("body"))
-        ts = F.when(rec["parse_ok"], dates.parse_stored_iso(rec["write_date"]))
-        archived = (snap.withColumn("write_ts", ts)
-                    .filter(F.col("write_ts").isNull() | (F.col("write_ts") < cutoff))
-                    .withColumn("archive_day", dates.local_date(F.col("write_ts")))
-                    .select("file_name", "modified_at", "body", "body_sha", "archive_day"))
-        done = tables.commit_once(archived, unit, partition_by=["archive_day"])
-    else:
-        done = spark.read.parquet(unit)
-    keys = done.select("file_name", "modified_at", "body_sha")
-    live_keyed = live.withColumn("body_sha", F.sha2("body", 256))
-    if not live_keyed.join(keys, ["file_name", "modified_at", "body_sha"], "left_semi").isEmpty():
-        remaining = live_keyed.join(keys, ["file_name", "modified_at", "body_sha"], "left_anti").drop("body_sha")
-        tables.publish_version(remaining, f"{wh}/landing_live")
+    wh = warehouse(spark, wh)
+    live = stores.live_landing(spark, root, wh).dropDuplicates(stores.FILE_KEY)
+    rec = decode_landing(F.col("body"))
+    ts = F.when(rec["parse_ok"], dates.parse_stored_iso(rec["write_date"]))
+    archived = (live.withColumn("write_ts", ts)
+                .filter(F.col("write_ts").isNull() | (F.col("write_ts") < dates.day_start(report_date)))
+                .withColumn("archive_day", dates.local_date(F.col("write_ts")))
+                .select(*stores.FILE_KEY, "body", "archive_day"))
+    done = tables.commit_once(archived, tables.next_unit(spark, f"{wh}/landing_archive"), partition_by=["archive_day"])
     return done.select("file_name", "modified_at", F.col("archive_day").cast("date"))

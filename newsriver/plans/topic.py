@@ -28,11 +28,11 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("parse_ok")).select("msg_offset", "broker_ts", "value", "reason")
 
 
-def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_messages(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """Every message that cannot be loaded with its first failure; the rows are
-    committed to the quarantine table once per load."""
+    committed to the quarantine table as a unit of their own."""
     rows = quarantine_rows(msg.parse(_messages(spark, root)))
-    return tables.commit_once(rows, f"{warehouse(spark, root)}/quarantine/load=batch")
+    return tables.commit_once(rows, tables.next_unit(spark, f"{warehouse(spark, wh)}/quarantined"))
 
 
 def parse_write_dates(spark: SparkSession, root: str,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from newsriver import vocab
 from newsriver.operators import keywords as kw
-from newsriver.operators import sketches
 from newsriver.plans.report import landed_records
 from newsriver.session import read_table
 from newsriver.sources.landing import keyword_occurrences, scan_landing
@@ -45,18 +44,13 @@ def approx_distinct_keywords(spark: SparkSession, root: str, rsd: float = 0.01)
         F.approx_count_distinct("keyword", rsd).alias("distinct_keywords"))
 
 
-def approx_top_keywords(spark: SparkSession, root: str, k: int = 10, counters: int = 2000) -> DataFrame:
-    """Each day's ``k`` most frequent keywords from bounded-size summaries.
-
-    Every partition keeps at most ``counters`` keyword counters per day
-    (Misra-Gries); summaries merge per day and are cut back to ``counters``, so
-    memory per day is bounded and each estimate is at most N_d/(counters+1) below
-    the true count.
-    """
+def approx_top_keywords(spark: SparkSession, root: str, k: int = 10, counters: int = 10_000) -> DataFrame:
+    """Each day's ``k`` most frequent keywords from Spark's frequent-items sketch, which
+    keeps at most ``counters`` keywords of a day in memory and merges across partitions."""
     occ = keyword_occurrences(landed_records(spark, root), "day")
-    summary = sketches.frequent_items(occ, "day", "keyword", counters)
-    top = kw.daily_top(summary.withColumnRenamed("estimate", "count"), k)
-    return top.select(F.col("day").alias("covered_date"), "keyword", F.col("count").alias("approx_count"))
+    top = occ.groupBy("day").agg(F.expr(f"approx_top_k(keyword, {k}, {counters})").alias("top"))
+    return top.select(F.col("day").alias("covered_date"), F.explode("top").alias("t")).select(
+        "covered_date", F.col("t.item").alias("keyword"), F.col("t.count").alias("approx_count"))
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:

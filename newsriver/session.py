@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import importlib
 import io
 import tempfile
+import uuid
 import zipfile
 from pathlib import Path
 
@@ -39,14 +39,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
-def warehouse(spark: SparkSession, data_root: str) -> str:
-    """Output folder for the jobs that run over one data root.
+def warehouse(spark: SparkSession, folder: str | None = None) -> str:
+    """The folder that holds a job's stores: the given one, or a new one for this run.
 
-    Derived from the checkpoint folder and the data root, so repeated runs over
-    the same inputs find (and stay idempotent against) their earlier outputs.
+    A scheduled job names its folder, so that each run continues from the last. Without
+    one, a job works on the input tables alone.
     """
-    key = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/newsriver-warehouse/{key}"
+    return folder or f"{checkpoint_root(spark).rstrip('/')}/newsriver-warehouse/{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[tuple[str, str]] = set()

@@ -75,6 +75,12 @@ def read_units(spark: SparkSession, table: str, prefix: str, exclude: str | None
     return spark.read.option("basePath", table).parquet(*[f"{table}/{n}" for n in names])
 
 
+def next_unit(spark: SparkSession, table: str, prefix: str = "run") -> str:
+    """Folder of the table's next numbered unit; a unit that was never committed is written anew."""
+    numbers = [int(n.split("=", 1)[1]) for n in committed_units(spark, table, prefix)]
+    return f"{table}/{prefix}={max(numbers, default=0) + 1}"
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     versions = sorted(int(n.split("=", 1)[1]) for n in committed_units(spark, table, "v"))
     return f"{table}/v={versions[-1]}" if versions else None

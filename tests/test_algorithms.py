@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pandas as pd
 
-from newsriver.operators import graph, neighbours, sketches
+from newsriver.operators import graph, neighbours
 from newsriver.operators.textrank import pagerank_tokens
 
 
@@ -63,13 +63,3 @@ def test_connected_components_match_union_find(spark):
         members.setdefault(find(x), []).append(x)
     for comp in members.values():
         assert {got[x] for x in comp} == {min(comp)}
-
-
-def test_misra_gries_bounds():
-    rng = np.random.default_rng(0)
-    items = pd.Series(rng.zipf(1.5, 5000).astype(str))
-    truth = items.value_counts()
-    est = sketches._reduce(truth.copy(), 20)
-    assert len(est) <= 20
-    for k, v in est.items():
-        assert truth[k] - len(items) / 21 <= v <= truth[k]

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 
-from newsriver.plans import report, trends
+from newsriver.plans import report, stores, trends
 
 SEOUL = timezone(timedelta(hours=9))
 ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$")
@@ -87,22 +87,21 @@ def test_backfill_equals_single_dates(spark, odd_root):
         assert one == _expected_top(odd_root, d)
 
 
-def test_archive_law(spark, odd_root):
+def test_archive_law(spark, odd_root, tmp_path):
+    wh = str(tmp_path)
     scanned = report.scan_landing_files(spark, odd_root).count()
-    archived = report.archive_landing(spark, odd_root, "2026-03-15")
-    n = archived.count()
-    assert 0 < n <= scanned
-    again = report.archive_landing(spark, odd_root, "2026-03-15").count()
-    assert again == n
+    archived = report.archive_landing(spark, odd_root, "2026-03-15", wh).count()
+    remaining = stores.live_landing(spark, odd_root, wh).dropDuplicates(stores.FILE_KEY).count()
+    assert archived > 0 and remaining > 0 and archived + remaining == scanned
+    assert report.archive_landing(spark, odd_root, "2026-03-15", wh).isEmpty()
 
 
 def test_approx_top_keywords_bounds(spark, sf01_root):
     exact = trends.keyword_trends(spark, sf01_root).toPandas()
-    approx = trends.approx_top_keywords(spark, sf01_root, counters=5).toPandas()
+    approx = trends.approx_top_keywords(spark, sf01_root).toPandas()
     for day, g in exact.groupby("day"):
-        total = g["count"].sum()
-        a = approx[approx.covered_date == day]
-        assert len(a) <= 10
-        truth = dict(zip(g.keyword, g["count"]))
-        for k, est in zip(a.keyword, a.approx_count):
-            assert truth[k] - total / 6 - 1e-9 <= est <= truth[k]
+        total, truth = g["count"].sum(), dict(zip(g.keyword, g["count"]))
+        a = dict(zip(*[approx[approx.covered_date == day][c] for c in ("keyword", "approx_count")]))
+        assert len(a) <= 10 and all(abs(truth[k] - n) <= 0.001 * total for k, n in a.items())
+        tenth = sorted(truth.values())[-10:][0]
+        assert {k for k, n in truth.items() if n > tenth + 0.002 * total} <= set(a)
