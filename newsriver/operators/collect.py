@@ -53,11 +53,11 @@ def fetched_contents(fetches: DataFrame) -> DataFrame:
         F.min_by(F.when(ok, F.col("http_status")), F.when(ok, key)).alias("win_status"),
         F.max_by("http_status", key).alias("last_status"),
         F.count(F.lit(1)).alias("fetches"))
-    pages = fetches.select(F.col("fetch_id").alias("win_id"), "html")
-    j = g.join(pages, "win_id", "left")
-    body = F.when(F.col("win_id").isNotNull(), extract_body(F.col("html"))["body"])
-    return j.select("url", F.coalesce(body, F.lit("")).alias("content"),
-                    F.coalesce("win_status", "last_status").cast("int").alias("http_status"), "fetches")
+    pages = fetches.filter(ok).select(F.col("fetch_id").alias("win_id"), "html")
+    won = g.join(pages, "win_id").select("url", F.coalesce(extract_body(F.col("html"))["body"], F.lit("")).alias("content"),
+                                         F.col("win_status").cast("int").alias("http_status"), "fetches")
+    lost = g.filter("win_id is null").select("url", F.lit("").alias("content"), F.col("last_status").cast("int").alias("http_status"), "fetches")
+    return won.unionByName(lost)
 
 
 def message_value(df: DataFrame) -> DataFrame:

@@ -121,9 +121,8 @@ def archive_landing(spark: SparkSession, root: str, report_date: str = vocab.DEF
     """
     wh = warehouse(spark, wh)
     live = stores.live_landing(spark, root, wh).dropDuplicates(stores.FILE_KEY)
-    rec = decode_landing(F.col("body"))
-    ts = F.when(rec["parse_ok"], dates.parse_stored_iso(rec["write_date"]))
-    archived = (live.withColumn("write_ts", ts)
+    ts = F.when(F.col("record.parse_ok"), dates.parse_stored_iso(F.col("record.write_date")))
+    archived = (live.withColumn("record", decode_landing(F.col("body"), embedding=False)).withColumn("write_ts", ts)
                 .filter(F.col("write_ts").isNull() | (F.col("write_ts") < dates.day_start(report_date)))
                 .withColumn("archive_day", dates.local_date(F.col("write_ts")))
                 .select(*stores.FILE_KEY, "body", "archive_day"))

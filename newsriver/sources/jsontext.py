@@ -90,7 +90,7 @@ def _is_number(x):
     return isinstance(x, (int, float)) and not isinstance(x, bool)
 
 
-def _decode_landing(body):
+def _decode_landing(body, embedding=True):
     empty = (False,) + (None,) * 7 + (None, None, [])
     if body is None:
         return empty
@@ -103,7 +103,7 @@ def _decode_landing(body):
     fields = tuple(_utf8(obj.get(k)) if isinstance(obj.get(k), str) else None for k in LANDING_FIELDS)
     width, numeric = None, None
     emb = obj.get("embedding")
-    if isinstance(emb, str):
+    if embedding and isinstance(emb, str):
         try:
             arr = strict_loads(emb)
         except (ValueError, RecursionError):
@@ -123,16 +123,17 @@ def _decode_landing(body):
     return (True,) + fields + (width, numeric, kws)
 
 
-@F.pandas_udf(LANDING_TYPE)
-def _landing_udf(bodies: pd.Series) -> pd.DataFrame:
-    rows = [_decode_landing(b) for b in bodies]
-    return pd.DataFrame(rows, columns=["parse_ok", *LANDING_FIELDS, "embedding_width",
-                                       "embedding_numeric", "keyword_list"])
-
-
-def decode_landing(body: Column) -> Column:
+def decode_landing(body: Column, embedding: bool = True) -> Column:
     """Struct of a landing file's record: parse_ok, the seven text fields (null when
     absent or not a string), embedding_width (elements when the embedding text is a
     JSON array), embedding_numeric (all elements numbers) and keyword_list (the
-    string elements of the keywords JSON array text)."""
-    return _landing_udf(body)
+    string elements of the keywords JSON array text). Without ``embedding`` its long
+    text is not looked into and both of its fields are null.
+
+    Give the struct a name before using its fields: each mention of this column is a
+    decoding of its own."""
+
+    def decode(bodies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_decode_landing(b, embedding) for b in bodies], columns=LANDING_TYPE.names)
+
+    return F.pandas_udf(decode, LANDING_TYPE).asNondeterministic()(body)

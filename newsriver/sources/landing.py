@@ -15,12 +15,12 @@ SCAN_COLUMNS = ["file_name", "modified_at", "parse_ok", "title", "writer", "writ
 _FILE_KEY = ["file_name", "modified_at", "body_sha"]
 
 
-def decode_files(landing_files: DataFrame) -> DataFrame:
+def decode_files(landing_files: DataFrame, embedding: bool = True) -> DataFrame:
     """Decode each landing file (narrow: no shuffle). Adds ``body_sha``, the record
     fields, ``write_ts`` (readable ISO date, else null) and its Seoul ``day``."""
     decoded = landing_files.select(
         "file_name", "modified_at", F.sha2(F.col("body"), 256).alias("body_sha"),
-        decode_landing(F.col("body")).alias("r"))
+        decode_landing(F.col("body"), embedding).alias("r"))
     flat = decoded.select("file_name", "modified_at", "body_sha", "r.*")
     ts = F.when(F.col("parse_ok"), dates.parse_stored_iso(F.col("write_date")))
     return flat.withColumn("write_ts", ts).withColumn("day", dates.local_date(F.col("write_ts")))
@@ -41,8 +41,8 @@ def scan_landing(landing_files: DataFrame) -> DataFrame:
 
 def dated_records(landing_files: DataFrame, where: Callable[[DataFrame], Column] | None = None) -> DataFrame:
     """Distinct decoded records with a readable date; ``where`` (a predicate on the
-    decoded columns) is applied before the de-duplicating shuffle."""
-    d = decode_files(landing_files)
+    decoded columns) is applied before the de-duplicating shuffle. Embeddings are not decoded."""
+    d = decode_files(landing_files, embedding=False)
     d = d.filter(F.col("write_ts").isNotNull())
     if where is not None:
         d = d.filter(where(d))

@@ -17,7 +17,7 @@ from newsriver.sources.landing import decode_files, keyword_occurrences
 
 
 def daily_counts(landing_stream: DataFrame) -> DataFrame:
-    d = decode_files(landing_stream).filter(F.col("write_ts").isNotNull())
+    d = decode_files(landing_stream, embedding=False).filter(F.col("write_ts").isNotNull())
     d = d.dropDuplicates(["file_name", "modified_at", "body_sha"])
     return keyword_occurrences(d, "day").groupBy("day", "keyword").agg(F.count(F.lit(1)).alias("count"))
 
