@@ -6,10 +6,10 @@ hash, and neighbouring windows mostly share theirs. Equal windows have equal anc
 
 1. anchors are counted, and windows whose anchor occurs once are done with: most of a corpus;
 2. the other runs meet by anchor, in order of position, and their windows are compared;
-3. an anchor that occurs very often is split: its windows meet by their own hash instead.
+3. an anchor that occurs more often than ``Windows.hot`` is split: its windows meet by their own hash instead.
 
-A window is compared by a 64-bit hash of its items. No step holds more of one anchor than
-``HOT_ANCHOR`` runs, and none needs the corpus, or a list of its documents, in one place.
+Bytes and words count as equal by 64-bit hashes. No step holds more runs of one anchor than
+``Windows.hot``, and none needs the corpus, or a list of its documents, in one place.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.buffers import Hasher, Texts, mix, text_slices, windows_within, word_bounds
+from llm.suffix_automaton import SuffixAutomaton
 from newsriver.session import ship_package
 
-HOT_ANCHOR = 10_000
-
 
 def byte_items(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return texts.data, texts.starts
@@ -69,11 +68,17 @@ class Runs:
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``width`` items; an anchor is ``gram`` items long."""
+    """Windows of ``width`` items, with anchors of ``gram`` items.
+
+    ``compare`` finds the repeated ones among runs that may share some, and decides what counts:
+    ``by_hash`` any earlier window, ``by_automaton`` one of a text with a smaller id.
+    """
 
     items: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
     width: int
     gram: int
+    compare: Callable[[np.ndarray, np.ndarray, pa.Table, int], tuple[np.ndarray, np.ndarray]]
+    hot: int
 
     def runs(self, column: pa.Array) -> Iterator[Runs]:
         for texts in text_slices(column):
@@ -91,31 +96,18 @@ class Windows:
                            1 + np.add.reduceat(again, begin, dtype=np.int64))
 
     def pack(self, runs: Runs, at: np.ndarray, size: np.ndarray) -> pa.Array:
-        """What is needed to compare a run's windows: its bytes, or a hash for each window of words."""
-        if runs.items.dtype == np.uint8:
-            flat, _, lengths = _ranges(at, size + self.width - 1)
-            data = runs.items[flat]
-        else:
-            flat, _, lengths = _ranges(at, size)
-            data, lengths = runs.sums(flat, flat + self.width).view(np.uint8), lengths * 8
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        """The items that each run's windows span."""
+        flat, _, lengths = _ranges(at, size + self.width - 1)
+        data = runs.items[flat]
+        offsets = np.concatenate([[0], np.cumsum(lengths)]) * data.itemsize
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
 
-    def unpack(self, packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash of every window, its run, and its place in the run."""
-        hashes, owners, places, row = [], [], [], 0
+    def unpack(self, packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The items of all runs in a row, and where each run begins."""
+        kind = np.dtype(np.uint8 if self.items is byte_items else np.uint64)
         for texts in text_slices(packed, 1 << 40):
-            if self.items is byte_items:
-                at, owner = windows_within(texts.starts, self.width)
-                hashes.append(Hasher(texts.data)(at, at + self.width))
-                places.append(at - texts.starts[owner])
-            else:
-                at, owner, _ = _ranges(texts.starts[:-1] // 8, np.diff(texts.starts) // 8)
-                hashes.append(np.frombuffer(texts.data.tobytes(), np.uint64))
-                places.append(at - texts.starts[owner] // 8)
-            owners.append(owner + row)
-            row += len(texts)
-        return np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
+            return np.frombuffer(texts.data.tobytes(), kind), texts.starts // kind.itemsize
+        return np.zeros(0, kind), np.zeros(1, np.int64)
 
 
 def _ranges(begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,19 +123,55 @@ def _chosen(runs: Runs, lists: pa.Array) -> np.ndarray:
     return np.isin(runs.anchor ^ mix(runs.owner), lists.flatten().to_numpy().view(np.uint64) ^ mix(owner))
 
 
-def _repeats(found: pa.Table, windows: Windows, within: bool) -> pa.RecordBatch:
+def by_hash(items: np.ndarray, first: np.ndarray, found: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Repeated windows as (run, place in the run): all but the first of those with equal hashes."""
+    at, run = windows_within(first, width)
+    single = np.flatnonzero(found["windows"].is_null().to_numpy())
+    hashes = np.concatenate([Hasher(items)(at, at + width), found["key"].to_numpy()[single].view(np.uint64)])
+    run, place = np.concatenate([run, single]), np.concatenate([at - first[run], np.zeros(len(single), np.int64)])
+    _, earliest, group = np.unique(hashes, return_index=True, return_inverse=True)
+    again = earliest[group] != np.arange(len(hashes))
+    return run[again], place[again]
+
+
+def by_automaton(items: np.ndarray, first: np.ndarray, found: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Repeated windows as (run, place in the run), by the matching statistics of each text's runs.
+
+    The runs of one key are a shard of reference passages. In ascending order of their texts they
+    stream through the shard's suffix automaton, and then join it if they bring anything new.
+    """
+    keys, ids, single = found["key"].to_numpy(), found["id"].to_numpy(), found["windows"].is_null().to_numpy()
+    words, bounds = items.tolist(), first.tolist()
+    runs, places = [], []
+    new_key = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)).tolist()
+    for begin, end in zip(new_key, [*new_key[1:], len(keys)]):
+        if single[begin]:  # a window of a very frequent anchor: its key says all
+            later = begin + np.flatnonzero(ids[begin:end] != ids[begin])
+            runs += later.tolist()
+            places += [0] * len(later)
+            continue
+        known, waiting = SuffixAutomaton(), []
+        for run in range(begin, end):
+            if run > begin and ids[run] != ids[run - 1]:
+                for passage in waiting:
+                    known.add(passage)
+                waiting = []
+            passage = words[bounds[run] : bounds[run + 1]]
+            repeated = [n for n, size in enumerate(known.match(passage)[width - 1 :]) if size >= width]
+            runs += [run] * len(repeated)
+            places += repeated
+            if len(repeated) <= len(passage) - width:
+                waiting.append(passage)
+    return np.array(runs, np.int64), np.array(places, np.int64)
+
+
+def _spans(found: pa.Table, windows: Windows) -> pa.RecordBatch:
     """Spans covered by repeated windows, from runs that hold all of their keys and ascend by position."""
     ids, starts = found["id"].to_numpy(), found["start"].to_numpy()
     spans = [np.zeros(0, np.int64)] * 3
     if len(ids):
-        hashes, run, place = windows.unpack(found["windows"])
-        single = np.flatnonzero(found["windows"].is_null().to_numpy())
-        hashes = np.concatenate([hashes, found["key"].to_numpy()[single].view(np.uint64)])
-        run, place = np.concatenate([run, single]), np.concatenate([place, np.zeros(len(single), np.int64)])
-        _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
-        before = first[group]
-        again = before != np.arange(len(hashes)) if within else ids[run[before]] != ids[run]
-        run, at = run[again], (starts[run] + place)[again]
+        run, place = windows.compare(*windows.unpack(found["windows"]), found, windows.width)
+        at = starts[run] + place
         new = np.ones(len(at), bool)
         new[1:] = (run[1:] != run[:-1]) | (at[1:] != at[:-1] + 1)
         begin = np.flatnonzero(new)
@@ -152,12 +180,11 @@ def _repeats(found: pa.Table, windows: Windows, within: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], ["id", "start", "end"])
 
 
-def repeated_spans(docs: DataFrame, windows: Windows, within: bool) -> DataFrame:
+def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     """(id, starts, ends): spans of items covered by windows that occurred before.
 
-    ``docs`` has distinct ids and texts as (id, text). "Before" means in a text with a smaller id
-    or, if ``within``, also further ahead in the same text. Spans may touch or overlap; texts
-    without any are left out.
+    ``docs`` has distinct ids and texts as (id, text), and texts stand in the order of their ids.
+    Spans may touch or overlap; texts without any are left out.
     """
     ship_package(docs.sparkSession, "llm")
 
@@ -196,14 +223,14 @@ def repeated_spans(docs: DataFrame, windows: Windows, within: bool) -> DataFrame
                 continue
             last = int(np.argmax(keys == keys[-1]))
             if last or held and held[-1].column("key")[0].as_py() != keys[0]:
-                yield _repeats(pa.Table.from_batches([*held, batch.slice(0, last)]), windows, within)
+                yield _spans(pa.Table.from_batches([*held, batch.slice(0, last)]), windows)
                 held = []
             held.append(batch.slice(last))
         if held:
-            yield _repeats(pa.Table.from_batches(held), windows, within)
+            yield _spans(pa.Table.from_batches(held), windows)
 
     often = docs.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
-    hot = F.collect_set(F.when(F.col("n") > HOT_ANCHOR, F.col("anchor"))).alias("hot")
+    hot = F.collect_set(F.when(F.col("n") > windows.hot, F.col("anchor"))).alias("hot")
     lists = docs.mapInArrow(name, "anchor long, id long").join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"), hot)
     picked = docs.join(lists, "id").mapInArrow(pick, "key long, id long, start long, windows binary")
     spans = picked.repartition("key").sortWithinPartitions("key", "id", "start").mapInArrow(settle, "id long, start long, end long")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.buffers import text_slices, word_bounds
-from llm.repeats import Windows, byte_items, repeated_spans, word_items
+from llm.repeats import Windows, by_automaton, by_hash, byte_items, repeated_spans, word_items
 
 
 def _keep(size: int, starts: list[int] | None, ends: list[int] | None) -> tuple[np.ndarray, int]:
@@ -28,7 +28,7 @@ def _keep(size: int, starts: list[int] | None, ends: list[int] | None) -> tuple[
     return ~gone, int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
 
 
-def _cut(docs: DataFrame, windows: Windows, within: bool, key: str, text: str) -> DataFrame:
+def _cut(docs: DataFrame, windows: Windows, key: str, text: str) -> DataFrame:
     """(id, n_items, n_removed, n_spans, kept): what stays of every text, as bytes."""
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).filter("id is not null")
     of_bytes = windows.items is byte_items
@@ -54,11 +54,11 @@ def _cut(docs: DataFrame, windows: Windows, within: bool, key: str, text: str) -
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(part.first, len(part)), *columns],
                                                  ["id", "n_items", "n_removed", "n_spans", "kept"])
 
-    found = docs.join(repeated_spans(docs, windows, within), "id", "left").select("id", "text", "starts", "ends")
+    found = docs.join(repeated_spans(docs, windows), "id", "left").select("id", "text", "starts", "ends")
     return found.mapInArrow(cut, "id long, n_items long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", key)
 
 
-def drop_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text", hot: int = 10_000) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts earlier in the corpus.
 
     Texts stand in ascending ``key``, and strings never cross from one into the next. Returns
@@ -66,13 +66,13 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id",
     A null text is empty. Keys are distinct integers; rows without one are left out, as are
     other columns.
     """
-    return _cut(docs, Windows(byte_items, length, max(length // 3, 1)), True, key, text)
+    return _cut(docs, Windows(byte_items, length, max(length // 3, 1), by_hash, hot), key, text)
 
 
-def drop_repeated_words(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_words(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text", hot: int = 2_000) -> DataFrame:
     """Cut every word covered by ``length`` successive words that a text with a smaller ``key`` also has.
 
     Returns (key, n_items, n_removed, n_spans, kept) with sizes in words and ``kept`` joined by
     single spaces. Nulls, keys and other columns are treated as in ``drop_repeated_bytes``.
     """
-    return _cut(docs, Windows(word_items, length, max(length // 4, 1)), False, key, text)
+    return _cut(docs, Windows(word_items, length, max(length // 4, 1), by_automaton, hot), key, text)

@@ -5,8 +5,8 @@ import re
 
 import pytest
 
-from llm import repeats
 from llm.substring_dedup import drop_repeated_bytes, drop_repeated_words
+from llm.suffix_automaton import SuffixAutomaton
 
 
 def expected(rows, width, split, within):
@@ -38,15 +38,26 @@ def corpus(rng):
 @pytest.mark.parametrize("operator, split, within, glue", [
     (drop_repeated_bytes, lambda t: list(t.encode()), True, bytes),
     (drop_repeated_words, lambda t: re.findall("[^\x20\x09-\x0d]+", t), False, lambda w: " ".join(w).encode())])
-def test_equals_plain_scan(spark, monkeypatch, hot, operator, split, within, glue):
-    monkeypatch.setattr(repeats, "HOT_ANCHOR", hot)
+def test_equals_plain_scan(spark, hot, operator, split, within, glue):
     rows = corpus(random.Random(5))
     width = 30 if within else 9
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
-    got = {r.doc_id: (r.n_items, r.n_removed, r.n_spans, bytes(r.kept)) for r in operator(df, width).collect()}
+    got = {r.doc_id: (r.n_items, r.n_removed, r.n_spans, bytes(r.kept)) for r in operator(df, width, hot=hot).collect()}
     assert got == {k: (*v[:3], glue(v[3])) for k, v in expected(rows, width, split, within).items()}
 
 
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, id int")
     assert drop_repeated_bytes(df).collect() == drop_repeated_words(df).collect() == []
+
+
+def test_matching_statistics():
+    rng = random.Random(6)
+    for _ in range(60):
+        known = ["".join(rng.choice("ab") for _ in range(rng.randrange(12))) for _ in range(4)]
+        automaton = SuffixAutomaton()
+        for text in known:
+            automaton.add(text)
+        asked = "".join(rng.choice("abc") for _ in range(30))
+        want = [max(n for n in range(end + 1) if any(asked[end - n : end] in text for text in known)) for end in range(1, 31)]
+        assert automaton.match(asked) == want
