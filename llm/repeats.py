@@ -116,6 +116,20 @@ def _ranges(begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(owner)) - (np.cumsum(size) - size)[owner] + begin[owner], owner, size
 
 
+def _gathered(hashes: np.ndarray, at: np.ndarray, run: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that are compared by their hash alone, as (hash, first, last, run).
+
+    Equal windows of one run that touch, as in "lalalala", share a row: they cover one span. The
+    first of them keeps a row of its own, as only it can be the first of the corpus.
+    """
+    order = np.lexsort((at, hashes, run))
+    hashes, at, run = hashes[order], at[order], run[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (run[1:] != run[:-1]) | (at[1:] - at[:-1] > width)
+    begin = np.flatnonzero(new | np.concatenate([[False], new[:-1]])[: len(new)])
+    return hashes[begin], at[begin], at[np.append(begin[1:], len(at))[: len(begin)] - 1], run[begin]
+
+
 def _chosen(runs: Runs, lists: pa.Array) -> np.ndarray:
     """Which runs have an anchor that their text's list names."""
     lists = lists.slice(runs.texts.first, len(runs.texts))
@@ -176,7 +190,8 @@ def _spans(found: pa.Table, windows: Windows) -> pa.RecordBatch:
         new[1:] = (run[1:] != run[:-1]) | (at[1:] != at[:-1] + 1)
         begin = np.flatnonzero(new)
         if len(begin):
-            spans = [ids[run[begin]], at[begin], at[np.append(begin[1:], len(at)) - 1] + windows.width]
+            last = np.maximum(at[np.append(begin[1:], len(at)) - 1], found["last"].to_numpy()[run[begin]])
+            spans = [ids[run[begin]], at[begin], last + windows.width]
     return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], ["id", "start", "end"])
 
 
@@ -207,13 +222,13 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
                 hot = _chosen(runs, batch.column("hot"))
                 cold = _chosen(runs, batch.column("anchors")) & ~hot
                 single, of, _ = _ranges(runs.at[hot], runs.size[hot])
-                own = runs.sums(single, single + windows.width)  # says all about a window that is alone in its run
-                for key, at, owner, packed in (
-                        (runs.anchor[cold], runs.at[cold], runs.owner[cold], windows.pack(runs, runs.at[cold], runs.size[cold])),
-                        (own, single, runs.owner[hot][of], pa.nulls(len(single), pa.binary()))):
+                own, single, last, of = _gathered(runs.sums(single, single + windows.width), single, of, windows.width)
+                for key, at, last, owner, packed in (
+                        (runs.anchor[cold], runs.at[cold], runs.at[cold], runs.owner[cold], windows.pack(runs, runs.at[cold], runs.size[cold])),
+                        (own, single, last, runs.owner[hot][of], pa.nulls(len(single), pa.binary()))):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(key.view(np.int64)), pa.array(ids[runs.texts.first + owner]), pa.array(at - runs.first[owner]), packed],
-                        ["key", "id", "start", "windows"])
+                        [pa.array(key.view(np.int64)), pa.array(ids[runs.texts.first + owner]), pa.array(at - runs.first[owner]),
+                         pa.array(last - runs.first[owner]), packed], ["key", "id", "start", "last", "windows"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # runs of the last key, which the next batch may continue
@@ -232,6 +247,6 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     often = docs.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
     hot = F.collect_set(F.when(F.col("n") > windows.hot, F.col("anchor"))).alias("hot")
     lists = docs.mapInArrow(name, "anchor long, id long").join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"), hot)
-    picked = docs.join(lists, "id").mapInArrow(pick, "key long, id long, start long, windows binary")
+    picked = docs.join(lists, "id").mapInArrow(pick, "key long, id long, start long, last long, windows binary")
     spans = picked.repartition("key").sortWithinPartitions("key", "id", "start").mapInArrow(settle, "id long, start long, end long")
     return spans.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
