@@ -190,7 +190,7 @@ def _spans(found: pa.Table, windows: Windows) -> pa.RecordBatch:
         new[1:] = (run[1:] != run[:-1]) | (at[1:] != at[:-1] + 1)
         begin = np.flatnonzero(new)
         if len(begin):
-            last = np.maximum(at[np.append(begin[1:], len(at)) - 1], found["last"].to_numpy()[run[begin]])
+            last = np.maximum(at[np.append(begin[1:], len(at)) - 1], found["last"].fill_null(0).to_numpy()[run[begin]])
             spans = [ids[run[begin]], at[begin], last + windows.width]
     return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], ["id", "start", "end"])
 
@@ -223,12 +223,14 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
                 cold = _chosen(runs, batch.column("anchors")) & ~hot
                 single, of, _ = _ranges(runs.at[hot], runs.size[hot])
                 own, single, last, of = _gathered(runs.sums(single, single + windows.width), single, of, windows.width)
+                last = pa.array(last - runs.first[runs.owner[hot][of]])
                 for key, at, last, owner, packed in (
-                        (runs.anchor[cold], runs.at[cold], runs.at[cold], runs.owner[cold], windows.pack(runs, runs.at[cold], runs.size[cold])),
+                        (runs.anchor[cold], runs.at[cold], pa.nulls(int(cold.sum()), pa.int64()), runs.owner[cold],
+                         windows.pack(runs, runs.at[cold], runs.size[cold])),
                         (own, single, last, runs.owner[hot][of], pa.nulls(len(single), pa.binary()))):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key.view(np.int64)), pa.array(ids[runs.texts.first + owner]), pa.array(at - runs.first[owner]),
-                         pa.array(last - runs.first[owner]), packed], ["key", "id", "start", "last", "windows"])
+                         last, packed], ["key", "id", "start", "last", "windows"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # runs of the last key, which the next batch may continue
