@@ -110,40 +110,6 @@ def contained_items(text: Column, benchmark: DataFrame, width: int = 5, percent:
         own = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
         sketches = spark.sparkContext.broadcast(
             Sketches.of(own["id"].to_pylist(), own["text"].combine_chunks(), width, percent))
-        found.append({"item_id": self.ids[item], "n_item": len(own), "n_shared": shared})
-        return found
-
-
-def contained_items(text: Column, benchmark: DataFrame, width: int = 5, percent: int = 80, key: str = "item_id",
-                    item_text: str = "text", block_bytes: int = BLOCK_BYTES) -> Column:
-    """The items that a text contains, as an array of (item_id, n_item, n_shared); empty if none.
-
-    A text or item that is null or without words matches nothing. An item of fewer than
-    ``width`` words is one shingle, which only a text of just these words has. Repeated
-    items are each reported; an item without an id counts, with a null id.
-    """
-    spark = benchmark.sparkSession
-    ship_package(spark, "llm")
-    items = benchmark.select(F.col(key).cast("long").alias("id"), F.col(item_text).cast("string").alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    found = []
-    for block in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
-        sketches = spark.sparkContext.broadcast(
-            Sketches.of(own["id"].to_pylist(), own["text"].combine_chunks(), width, percent))
-
-        def search(column: pa.Array, sketches=sketches) -> pa.Array:
-            known, out = sketches.value, []
-            for part in text_slices(column):
-                grams, first = plain_sets(part, width)
-                at = np.minimum(np.searchsorted(known.hashes, grams), max(len(known.hashes) - 1, 0))
-                hit = np.flatnonzero(known.hashes[at] == grams) if len(known.hashes) else np.zeros(0, np.int64)
-                bounds = np.searchsorted(hit, first)
-                out += [known.matches(grams[first[i] : first[i + 1]], grams[hit[bounds[i] : bounds[i + 1]]])
-                        if bounds[i + 1] > bounds[i] else [] for i in range(len(part))]
-            return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("n_item", pa.int32()), ("n_shared", pa.int32())])))
-
         found.append(F.arrow_udf(_searcher(sketches, width), MATCH)(text.cast("string")))
     return found[0] if blocks == 1 else F.concat(*found)
 
