@@ -57,3 +57,16 @@ def test_classes_equal_all_pairs(spark, monkeypatch, members):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_copies_among_documents_that_share_boilerplate(spark):
+    """Every text shares a third of its n-grams with all others, and has one near copy."""
+    rng = random.Random(5)
+    shared, rows = [f"s{n}" for n in range(80)], []
+    for pair in range(300):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(70)]
+        rows.append((pair, " ".join(shared + own), None, None))
+        own[20], own[50] = "changed", "words"
+        rows.append((pair + 300, " ".join(shared + own), None, None))
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: i % 300 for i in range(600)}
