@@ -7,7 +7,7 @@ same result whatever the session time zone is.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -115,13 +115,14 @@ def day_start(d: date | str, tz_offset: str = vocab.NEWS_OFFSET) -> Column:
     return instant_lit(f"{d.isoformat()}T00:00:00{tz_offset}")
 
 
+def report_time(day: Column) -> Column:
+    """When the report on a Seoul day runs: 01:00 of the next day there, 16:00 UTC of the day itself."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400 + 16 * 3600)
+
+
 def as_date(d: date | str) -> date:
     return date.fromisoformat(d) if isinstance(d, str) else d
 
 
 def previous_day(d: date | str) -> date:
     return as_date(d) - timedelta(days=1)
-
-
-def parse_instant_text(text: str) -> datetime:
-    return datetime.fromisoformat(text)

@@ -18,6 +18,11 @@ def ustrip(c: Column) -> Column:
     return F.regexp_replace(c, F.lit(_STRIP), F.lit(""))
 
 
+def leads_with_space(c: Column) -> Column:
+    """Whether a text begins with Unicode white space."""
+    return c.rlike(rf"(?U)^{_WS}")
+
+
 def slug(title: Column, max_chars: int, spaces_to_underscore: bool) -> Column:
     """File-name slug: cut to ``max_chars`` code points first, then keep Unicode
     letters and numbers, space, '-' and '_'; optionally turn spaces into '_'."""
@@ -47,15 +52,3 @@ def normalize_category(reply: Column) -> Column:
     return (F.when(reply.isNull(), F.lit(None).cast("string"))
             .when(s.isin(*vocab.CATEGORIES), s)
             .otherwise(F.lit(vocab.UNCLASSIFIED)))
-
-
-def string_elements(json_text: Column) -> Column:
-    """Decode text holding a JSON array into its string elements.
-
-    Non-string elements are skipped; null, undecodable or non-array text gives an
-    empty array. Escapes are decoded by the JSON parser.
-    """
-    arr = F.try_variant_get(F.try_parse_json(json_text), "$", "array<variant>")
-    strings = F.filter(F.coalesce(arr, F.array().cast("array<variant>")),
-                       lambda v: F.schema_of_variant(v) == F.lit("STRING"))
-    return F.transform(strings, lambda v: F.variant_get(v, "$", "string"))

@@ -29,13 +29,13 @@ def _unit(rows) -> np.ndarray:
     return m / norms
 
 
-def best_pairs(q_ids, q_vecs, d_ids, d_vecs, k: int):
+def best_pairs(q_ids, q_vecs, d_ids, d_vecs, k: int, digits: int | None = None):
     """Top ``k`` (similarity desc, other id asc) data rows for each query row,
-    never the row itself."""
+    never the row itself. With ``digits``, similarities are rounded before they are ranked."""
     if len(q_ids) == 0 or len(d_ids) == 0:
         return [], [], []
     q, d = _unit(q_vecs), _unit(d_vecs)
-    sims = q @ d.T
+    sims = q @ d.T if digits is None else np.round(q @ d.T, digits)
     d_ids = np.asarray(d_ids, dtype=np.int64)
     out_i, out_o, out_s = [], [], []
     for row, qid in enumerate(q_ids):
@@ -54,7 +54,7 @@ def best_pairs(q_ids, q_vecs, d_ids, d_vecs, k: int):
     return out_i, out_o, out_s
 
 
-def tiled_pairs(queries: DataFrame, data: DataFrame, k: int, block: int = 1024) -> DataFrame:
+def tiled_pairs(queries: DataFrame, data: DataFrame, k: int, block: int = 1024, digits: int | None = None) -> DataFrame:
     """(id, other_id, similarity) candidates from every (key, query block, data
     block) tile; ``queries`` and ``data`` have columns key, id, vec."""
     # Fresh aliases keep the two sides apart when both come from one DataFrame.
@@ -73,7 +73,7 @@ def tiled_pairs(queries: DataFrame, data: DataFrame, k: int, block: int = 1024)
           .withColumn("qsub", F.explode(F.sequence(F.lit(0), F.col("qparts") - 1))))
 
     def tile(qpdf: pd.DataFrame, dpdf: pd.DataFrame) -> pd.DataFrame:
-        i, o, s = best_pairs(list(qpdf["id"]), list(qpdf["vec"]), list(dpdf["id"]), list(dpdf["vec"]), k)
+        i, o, s = best_pairs(list(qpdf["id"]), list(qpdf["vec"]), list(dpdf["id"]), list(dpdf["vec"]), k, digits)
         return pd.DataFrame({"id": pd.Series(i, dtype="int64"), "other_id": pd.Series(o, dtype="int64"),
                              "similarity": pd.Series(s, dtype="float64")})
 
@@ -85,8 +85,7 @@ def tiled_pairs(queries: DataFrame, data: DataFrame, k: int, block: int = 1024)
 
 def merge_top(pairs: DataFrame, k: int) -> DataFrame:
     """(id, rank, other_id, similarity): the ``k`` best per id, ties by other id."""
-    ranked = top_k(pairs.dropDuplicates(["id", "other_id"]), k,
-                   [F.col("similarity").desc(), F.col("other_id").asc()], partition_by=["id"])
+    ranked = top_k(pairs, k, [F.col("similarity").desc(), F.col("other_id").asc()], partition_by=["id"])
     return ranked.select("id", F.col("rank").cast("int"), "other_id", "similarity")
 
 

@@ -33,3 +33,15 @@ def number_rows(df: DataFrame, order: list[Column], start: int = 1, col: str = "
     return (s.join(F.broadcast(off), "_pid")
             .withColumn(col, (F.lit(start) + F.col("_off") + local).cast("bigint"))
             .drop("_pid", "_mono", "_off"))
+
+
+def with_previous(df: DataFrame, key: str, order: list[str], *columns: str) -> DataFrame:
+    """Add ``seq``, a running number by ``key`` and ``order``, and ``previous``: the given
+    columns of the row before it with the same key, null for the first.
+
+    Rows meet their predecessor by number, so one key may hold any share of the rows.
+    """
+    rows = number_rows(df, [F.col(key), *map(F.col, order)])
+    before = rows.select((F.col("seq") + 1).alias("seq"), F.col(key).alias("_key"), F.struct(*columns).alias("previous"))
+    rows = rows.join(before, "seq", "left")
+    return rows.withColumn("previous", F.when(F.col("_key") == F.col(key), F.col("previous"))).drop("_key")

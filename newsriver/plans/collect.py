@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsriver.functions import dates, text
 from newsriver.operators import collect as co
-from newsriver.operators.sequence import number_rows
+from newsriver.operators.sequence import number_rows, with_previous
 from newsriver.session import read_table, warehouse
 from newsriver.sinks import tables
 from newsriver.sources.pages import extract_body
@@ -67,6 +67,23 @@ def feed_discovery_lag(spark: SparkSession, root: str, accuracy: int = 10000) ->
         .select("feed_id", "entries", F.col("q")[0].alias("p50_lag_s"), F.col("q")[1].alias("p95_lag_s"))
 
 
+def feed_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches between two polls in which a feed may have published items that no poll saw.
+
+    A document lists the newest items only. If even its last one is new, older ones may have
+    dropped off since the poll before. Failed and cut-off polls end no gap, but what they list is seen.
+    """
+    decoded = co.decoded_polls(_polls(spark, root))
+    last = F.array_max(F.transform("entries", lambda e: F.struct(e["position"], e["link"])))["link"]
+    usable = decoded.filter(F.col("http_status").between(200, 299) & F.col("parsed") & (F.size("entries") > 0))
+    usable = with_previous(usable.select("feed_id", "poll_id", "fetched_at", last.alias("link")), "feed_id", ["fetched_at", "poll_id"],
+                           "poll_id", "fetched_at")
+    seen = co.entries(decoded).groupBy("feed_id", "link").agg(F.min(F.struct("fetched_at", "poll_id"))["poll_id"].alias("first_poll"))
+    return (usable.filter("previous is not null").join(seen, ["feed_id", "link"]).filter("first_poll = poll_id")
+            .select("feed_id", "poll_id", F.col("previous.poll_id").alias("previous_poll_id"),
+                    F.col("previous.fetched_at").alias("gap_start"), F.col("fetched_at").alias("gap_end")))
+
+
 def article_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Body text of each fetched page by the paragraph rule."""
     f = read_table(spark, root, "page_fetches")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver import vocab
+from newsriver.functions import text
 from newsriver.operators import enrich as en
 from newsriver.operators import labels as lb
 from newsriver.operators import messages as msg
@@ -32,7 +33,6 @@ def truncate_model_input(spark: SparkSession, root: str) -> DataFrame:
 def split_keyword_reply(reply):
     """A model's comma-separated keyword reply as the stored list: the whole reply
     is stripped, then split on ','; items keep their spaces and empty items stay."""
-    from newsriver.functions import text
     return F.split(text.ustrip(reply), ",", -1)
 
 
@@ -42,6 +42,23 @@ def split_keyword_replies(spark: SparkSession, root: str) -> DataFrame:
     return r.select("reply_id", "msg_offset", "reply", split_keyword_reply(F.col("reply")).alias("keywords"))
 
 
+def enrich_from_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Category and keywords of each valid message from the language model's recorded replies.
+
+    The first reply that came counts. A step without one failed, which sets only its own flag.
+    """
+    asked = read_table(spark, root, "model_replies").filter("reply is not null")
+    first = [F.min_by("reply", F.when(F.col("step") == step, F.struct("replied_at", "reply_id"))).alias(f"{step}_reply")
+             for step in ("category", "keywords")]
+    answers = asked.filter(F.col("step").isin("category", "keywords")).groupBy("msg_offset").agg(*first)
+    valid = msg.parse(read_table(spark, root, "news_messages")).filter("parse_ok").select("msg_offset")
+    category, keywords = F.col("category_reply"), F.col("keywords_reply")
+    return valid.join(answers, "msg_offset", "left").select(
+        "msg_offset", F.coalesce(text.normalize_category(category), F.lit(vocab.UNCLASSIFIED)).alias("category"),
+        F.coalesce(split_keyword_reply(keywords), F.array().cast("array<string>")).alias("keywords"),
+        category.isNull().alias("category_failed"), keywords.isNull().alias("keywords_failed"))
+
+
 def gold_labels(spark: SparkSession, root: str) -> DataFrame:
     return lb.gold(read_table(spark, root, "category_labels"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsriver import vocab
 from newsriver.functions import dates
 from newsriver.operators import messages as msg
+from newsriver.operators.sequence import with_previous
 from newsriver.session import read_table, warehouse
 from newsriver.sinks import tables
 
@@ -60,9 +61,7 @@ def late_messages(spark: SparkSession, root: str) -> DataFrame:
     """Valid messages that arrived after the report for their Seoul day ran
     (01:00 Seoul on the next day)."""
     c = msg.cleaned(_messages(spark, root)).filter(~F.col("is_fallback"))
-    day = dates.local_date(F.col("write_date"))
-    # The report for day D runs at D+1 01:00 Seoul = D 16:00 UTC (Seoul has no DST).
-    run_at = F.timestamp_seconds(F.unix_date(F.date_add(day, 1)).cast("bigint") * 86400 - 8 * 3600)
+    run_at = dates.report_time(dates.local_date(F.col("write_date")))
     lag_h = (F.unix_micros("broker_ts") - F.unix_micros("write_date")) / F.lit(3.6e9)
     return (c.filter(F.col("broker_ts") >= run_at)
             .select("msg_offset", "url", "write_date", "broker_ts", lag_h.cast("double").alias("lag_hours")))
@@ -93,6 +92,28 @@ def retitled_articles(spark: SparkSession, root: str) -> DataFrame:
     return g.filter(F.col("titles") >= 2)
 
 
+def article_versions(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+    """Edit history of every link: a version begins where title, writer or content differs from the
+    message before. The history is committed to the warehouse as a unit of its own.
+
+    Messages are compared by a hash of the three texts, which are joined to the versions at the end.
+    """
+    texts = ["title", "writer", "content"]
+    c = msg.cleaned(_messages(spark, root)).select("msg_offset", "broker_ts", "url", *texts)
+    digest = F.sha2(F.to_json(F.struct(*texts), {"ignoreNullFields": "false"}), 256)
+    sent = with_previous(c.select("msg_offset", "broker_ts", "url", digest.alias("digest")), "url", msg.ARRIVAL, "digest")
+    begun = sent.filter(F.col("previous").isNull() | (F.col("previous.digest") != F.col("digest")))
+    begun = begun.select("url", "msg_offset", "broker_ts", F.col("seq").alias("place"))
+    begun = with_previous(begun, "url", ["place"], "place")
+    following = begun.select(F.col("previous.place").alias("place"), F.col("place").alias("next_place"), F.col("broker_ts").alias("valid_to"))
+    ends = sent.groupBy("url").agg((F.max("seq") + 1).alias("end"))
+    first = begun.groupBy("url").agg(F.min("seq").alias("first"))
+    rows = (begun.join(following, "place", "left").join(ends, "url").join(first, "url").join(c.select("msg_offset", *texts), "msg_offset")
+            .select("url", (F.col("seq") - F.col("first") + 1).alias("version"), *texts, F.col("broker_ts").alias("valid_from"), "valid_to",
+                    (F.coalesce("next_place", "end") - F.col("place")).alias("messages")))
+    return tables.commit_once(rows, tables.next_unit(spark, f"{warehouse(spark, wh)}/article_versions"))
+
+
 def landing_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Landing names claimed by several links; only the first arrival is landed."""
     c = msg.cleaned(_messages(spark, root))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver import vocab
+from newsriver.functions import dates, text
 from newsriver.operators import keywords as kw
+from newsriver.operators.ranking import by_count_then_key, top_k
 from newsriver.plans.report import landed_records
 from newsriver.session import read_table
 from newsriver.sources.landing import keyword_occurrences, scan_landing
@@ -53,6 +55,34 @@ def approx_top_keywords(spark: SparkSession, root: str, k: int = 10, counters: i
         "covered_date", F.col("t.item").alias("keyword"), F.col("t.count").alias("approx_count"))
 
 
+def report_corrections(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Ranks and counts of published daily top tens that changed with files landed after the report.
+
+    The report on a day ran at 01:00 Seoul time of the next. One pass counts both states.
+    """
+    records = landed_records(spark, root)
+    in_time = F.col("modified_at") < dates.report_time(F.col("day"))
+    counts = (keyword_occurrences(records.withColumn("in_time", in_time), "day", "in_time").groupBy("day", "keyword")
+              .agg(F.count_if("in_time").alias("published_count"), F.count("*").alias("corrected_count")))
+    both = ["day", "keyword", "published_count", "corrected_count"]
+    tops = [top_k(counts.filter(F.col(f"{name}_count") > 0), k, by_count_then_key(f"{name}_count", "keyword"), ["day"])
+            .select(*both, *[(F.col("rank") if name == own else F.lit(None)).cast("int").alias(f"{own}_rank") for own in ("published", "corrected")])
+            for name in ("published", "corrected")]
+    ranks = [F.max(f"{name}_rank").alias(f"{name}_rank") for name in ("published", "corrected")]
+    return (tops[0].unionByName(tops[1]).groupBy(*both).agg(*ranks)
+            .filter(~F.col("published_rank").eqNullSafe(F.col("corrected_rank")) | (F.col("published_count") != F.col("corrected_count")))
+            .select(F.col("day").alias("covered_date"), "keyword", "published_rank", "published_count", "corrected_rank", "corrected_count"))
+
+
+def keyword_reply_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many landed keyword lists hold items with a leading space, or empty items."""
+    lists = landed_records(spark, root).filter("keyword_list is not null").select(
+        "day", F.exists("keyword_list", text.leads_with_space).alias("spaced"), F.exists("keyword_list", lambda k: k == "").alias("empty"))
+    return lists.groupBy("day").agg(
+        F.count("*").alias("lists"), F.count_if("spaced").alias("leading_space"), F.count_if("empty").alias("empty_item"),
+        F.count_if(F.col("spaced") | F.col("empty")).alias("affected")).withColumn("share", F.col("affected") / F.col("lists"))
+
+
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Landed records the article store would reject, with every reason."""
     s = scan_landing(read_table(spark, root, "landing_files")).filter(F.col("parse_ok"))

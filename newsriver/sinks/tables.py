@@ -93,9 +93,3 @@ def publish_version(df: DataFrame, table: str) -> str:
     path = f"{table}/v={max(versions, default=0) + 1}"
     df.write.mode("errorifexists").parquet(path)
     return path
-
-
-def overwrite_partitions(df: DataFrame, table: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(table))

@@ -91,7 +91,7 @@ def _is_number(x):
 
 
 def _decode_landing(body, embedding=True):
-    empty = (False,) + (None,) * 7 + (None, None, [])
+    empty = (False,) + (None,) * 10
     if body is None:
         return empty
     try:
@@ -111,7 +111,7 @@ def _decode_landing(body, embedding=True):
         if isinstance(arr, list):
             width = len(arr)
             numeric = all(_is_number(x) for x in arr)
-    kws = []
+    kws = None
     kw_text = obj.get("keywords")
     if isinstance(kw_text, str):
         try:
@@ -127,7 +127,7 @@ def decode_landing(body: Column, embedding: bool = True) -> Column:
     """Struct of a landing file's record: parse_ok, the seven text fields (null when
     absent or not a string), embedding_width (elements when the embedding text is a
     JSON array), embedding_numeric (all elements numbers) and keyword_list (the
-    string elements of the keywords JSON array text). Without ``embedding`` its long
+    string elements of the keywords JSON array text, null if it is none). Without ``embedding`` its long
     text is not looked into and both of its fields are null.
 
     Give the struct a name before using its fields: each mention of this column is a

@@ -32,11 +32,6 @@ def test_normalize_category(spark):
     assert got == ["경제", "정치", "미분류", "미분류", "미분류", "스포츠", "IT_과학", "미분류", None]
 
 
-def test_string_elements_skips_non_strings(spark):
-    got = _one(spark, text.string_elements(F.col("v")), ['["a"," a","a"]', '["A",null,1,{"x":1}]', "[]", "oops", None])
-    assert got == [["a", " a", "a"], ["A"], [], [], []]
-
-
 def test_message_dates(spark):
     texts = ["2025-02-10T00:30:00+09:00", "2025-02-10 00:30", "2025-02-10T00:30:00.5Z", "20250210", "2025-02-10",
              "Mon, 10 Feb 2025 00:30:00 +0900", "", "2025", "now", "2025-02-30T00:00:00"]
