@@ -10,9 +10,12 @@ applied frozen, so micro-batch boundaries do not change results.
 from __future__ import annotations
 
 import base64
+import logging
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
+from typing import Any
 
 import pandas as pd
 import tiktoken
@@ -28,6 +31,7 @@ from newsriver import vocab
 from newsriver.functions import text
 from newsriver.operators.ranking import top_k
 
+LOG = logging.getLogger(__name__)
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
 
 # ---------------------------------------------------------------- truncation
@@ -68,14 +72,53 @@ def truncate(content: Column, vocabulary: str | None = None) -> Column:
     return F.pandas_udf(cut, TRUNCATED).asNondeterministic()(content)  # one pass, however many fields are used
 
 
+# ---------------------------------------------------------------- models of one's own
+
+#: Takes a list of texts and returns as many answers.
+Model = Callable[[list[str]], list[Any]]
+
+
+def answers(model: Model, kind: str) -> Callable[[Column], Column]:
+    """The model's answers as a column of type ``kind``; a text on which it fails gets null.
+
+    Texts are sent in batches. If a batch fails, its texts are sent one by one.
+    """
+    def ask(texts: list[str]) -> list[Any]:
+        found = list(model(texts))
+        if len(found) != len(texts):
+            raise ValueError(f"{len(found)} answers to {len(texts)} texts")
+        return found
+
+    def one(value: str) -> Any:
+        try:
+            return ask([value])[0]
+        except Exception:
+            LOG.exception("the model failed on a text of %d characters", len(value))
+            return None
+
+    def column(batch: pd.Series) -> pd.Series:
+        texts = batch.fillna("").tolist()
+        try:
+            found = ask(texts)
+        except Exception:
+            found = [one(value) for value in texts]
+        return pd.Series(found, dtype=object)
+
+    return F.pandas_udf(column, kind).asNondeterministic()
+
+
 # ---------------------------------------------------------------- keywords
 
+#: Tokens in more than this share of the documents are broadcast. A document of average length
+#: holds a few hundred distinct tokens, so they are at most a few hundred thousand.
+FREQUENT = 0.001
+
 def idf_table(docs: DataFrame, text_col: str) -> DataFrame:
-    """(token, idf) fitted on a document table: ln((N + 1) / (df + 1)) + 1."""
+    """(token, frequent, idf) fitted on a document table: ln((N + 1) / (df + 1)) + 1."""
     n = docs.count()
     t = docs.select(F.explode(F.array_distinct(text.tokens(F.col(text_col)))).alias("token"))
     df = t.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    return df.select("token", (F.log(F.lit(float(n + 1)) / (F.col("df") + 1)) + 1).alias("idf"))
+    return df.select("token", (F.col("df") > FREQUENT * n).alias("frequent"), (F.log(F.lit(float(n + 1)) / (F.col("df") + 1)) + 1).alias("idf"))
 
 
 def tfidf_keywords(docs: DataFrame, key: str, text_col: str, idf: DataFrame, k: int = 5) -> DataFrame:
@@ -85,7 +128,10 @@ def tfidf_keywords(docs: DataFrame, key: str, text_col: str, idf: DataFrame, k:
     max_idf = idf.agg(F.max("idf").alias("m"))
     t = docs.select(key, F.explode(text.tokens(F.col(text_col))).alias("token"))
     tf = t.groupBy(key, "token").agg(F.count(F.lit(1)).alias("tf"))
-    scored = (tf.join(idf, "token", "left").crossJoin(F.broadcast(max_idf))
+    frequent = F.broadcast(idf.filter("frequent").select("token", "idf"))
+    rare = tf.join(frequent, "token", "left_anti").join(idf.filter("not frequent").select("token", "idf"), "token", "left")
+    weighted = tf.join(frequent, "token").unionByName(rare)  # no task gets all rows of a frequent token
+    scored = (weighted.crossJoin(F.broadcast(max_idf))
               .withColumn("score", F.col("tf") * F.coalesce(F.col("idf"), F.col("m") + 1)))
     best = top_k(scored, k, [F.col("score").desc(), F.col("token").asc()], partition_by=[key])
     lists = best.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("rank", "token"))).alias("ranked"))

@@ -11,7 +11,7 @@ from newsriver.functions import text
 from newsriver.operators import enrich as en
 from newsriver.operators import labels as lb
 from newsriver.operators import messages as msg
-from newsriver.session import read_table, warehouse
+from newsriver.session import checkpoint_root, read_table, ship_package, warehouse
 from newsriver.sinks import tables
 
 CATEGORY_VALUES = [*vocab.CATEGORIES, vocab.UNCLASSIFIED]
@@ -129,37 +129,53 @@ def extract_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 
 class Enricher:
-    """Category, keywords and embedding with models fitted once on the store and
-    then applied frozen (batch boundaries do not change results)."""
+    """Category, keywords and embedding of messages.
 
-    def __init__(self, spark: SparkSession, root: str, wh: str | None = None):
-        self.classifier = fitted_classifier(spark, root, wh)
-        self.idf = store_idf(spark, root).cache()
-        self.embedder = fitted_embedder(spark, root)
+    By default models are fitted once on the store and then applied frozen (batch boundaries do
+    not change results). Each step can be replaced by a model of one's own: a function that takes
+    a list of texts and returns as many answers. It runs on the executors.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, wh: str | None = None, category: en.Model | None = None,
+                 keywords: en.Model | None = None, embedding: en.Model | None = None):
+        ship_package(spark)
+        self.category, self.keywords, self.embedding = category, keywords, embedding
+        self.classifier = None if category else fitted_classifier(spark, root, wh)
+        self.idf = None if keywords else store_idf(spark, root).cache()
+        self.embedder = None if embedding else fitted_embedder(spark, root)
 
     def apply(self, inputs: DataFrame) -> DataFrame:
-        """For rows with ``msg_offset`` and ``model_input``. Each step falls back on
-        its own: a failed category is the unclassified value, failed keywords and
-        embedding are empty lists, and each failure sets only its own flag."""
-        base = inputs.select("msg_offset", "model_input")
-        cat = en.classify(self.classifier, base, "model_input").select("msg_offset", "category")
-        kws = en.tfidf_keywords(base, "msg_offset", "model_input", self.idf)
-        emb = en.embed(self.embedder, base, "model_input").select("msg_offset", "embedding")
-        j = base.join(cat, "msg_offset", "left").join(kws, "msg_offset", "left").join(emb, "msg_offset", "left")
-        return j.select(
-            "msg_offset",
-            F.coalesce("category", F.lit(vocab.UNCLASSIFIED)).alias("category"),
+        """Add the three results and their flags to rows with ``msg_offset`` and ``model_input``.
+
+        Each step falls back on its own: a failed category is the unclassified value, failed
+        keywords and embedding are empty lists, and each failure sets only its own flag.
+        """
+        text_in = F.col("model_input")
+        if self.category:
+            rows = inputs.withColumn("category", text.normalize_category(en.answers(self.category, "string")(text_in)))
+        else:
+            rows = en.classify(self.classifier, inputs, "model_input")
+        if self.embedding:
+            rows = rows.withColumn("embedding", en.answers(self.embedding, "array<float>")(text_in))
+        else:
+            rows = en.embed(self.embedder, rows, "model_input")
+        if self.keywords:
+            rows = rows.withColumn("keywords", en.answers(self.keywords, "array<string>")(text_in))
+        else:
+            rows = rows.join(en.tfidf_keywords(inputs, "msg_offset", "model_input", self.idf), "msg_offset", "left")
+        whole = (F.size("embedding") == vocab.EMBEDDING_DIM) & F.forall(
+            "embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+        rows = rows.withColumn("embedding", F.when(whole, F.col("embedding")))
+        return rows.select(
+            *inputs.columns, F.coalesce("category", F.lit(vocab.UNCLASSIFIED)).alias("category"),
             F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
             F.coalesce("embedding", F.array().cast("array<float>")).alias("embedding"),
-            F.col("category").isNull().alias("category_failed"),
-            F.col("keywords").isNull().alias("keywords_failed"),
-            (F.col("embedding").isNull() | (F.size("embedding") != vocab.EMBEDDING_DIM)).alias("embedding_failed"))
-
-
-def enrich(spark: SparkSession, root: str, inputs: DataFrame) -> DataFrame:
-    return Enricher(spark, root).apply(inputs)
+            F.col("category").isNull().alias("category_failed"), F.col("keywords").isNull().alias("keywords_failed"),
+            F.col("embedding").isNull().alias("embedding_failed"))
 
 
 def enrich_articles(spark: SparkSession, root: str) -> DataFrame:
     """Category, keywords and embedding for each valid message."""
-    return enrich(spark, root, model_inputs(spark, root))
+    checkpoint_root(spark)
+    inputs = model_inputs(spark, root).select("msg_offset", "model_input").checkpoint()  # decoded once for all steps
+    return Enricher(spark, root).apply(inputs).drop("model_input")

@@ -20,7 +20,7 @@ from newsriver.operators import messages as msg
 from newsriver.plans import enrich as enrich_plan
 from newsriver.plans import stores
 from newsriver.plans.topic import quarantine_rows
-from newsriver.session import read_table, warehouse
+from newsriver.session import checkpoint_root, read_table, warehouse
 from newsriver.sinks import tables
 
 LOG = logging.getLogger(__name__)
@@ -76,9 +76,9 @@ class Loader:
             valid = msg.clean(msg.with_dates(parsed.filter(F.col("parse_ok"))))
             valid = valid.withColumn("file_name", msg.landing_file_name(F.col("title"), F.col("iso_text")))
             valid = valid.withColumn("model_input", en.truncate(F.col("content"))["model_input"])
-            e = self.enricher.apply(valid)
-            staged = valid.join(e, "msg_offset").select(*STAGED_COLUMNS)
-            tables.commit_once(staged, path)
+            checkpoint_root(self.spark)
+            staged = self.enricher.apply(valid.checkpoint())  # decoded once for all steps
+            tables.commit_once(staged.select(*STAGED_COLUMNS), path)
         return self.spark.read.parquet(path)
 
     def insert(self, staged: DataFrame) -> DataFrame:

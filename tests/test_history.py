@@ -112,3 +112,17 @@ def test_clustered_search_finds_most_neighbours(spark, data_dir):
     found = similarity.approx_related_articles(spark, root).collect()
     assert len({(r.id, r.other_id) for r in found} & exact) >= 0.9 * len(exact)
     assert {r.id for r in found} == {i for i, _ in exact}
+
+
+def test_a_new_last_item_ends_a_gap(spark, tmp_path):
+    """The feed documents are made up for the test."""
+    def poll(n, links, status=200, end="</channel></rss>"):
+        items = "".join(f"<item><title>t</title><link>{x}</link></item>" for x in links)
+        return n, 1, pd.Timestamp(2026, 3, n).to_pydatetime(), status, f"<rss><channel>{items}{end}"
+
+    polls = [poll(1, "pcba"), poll(2, "pedc"), poll(3, "phgf"), poll(4, "pkji", 503), poll(5, "pmli"), poll(6, "zyx", end=""), poll(7, "zyx"),
+             poll(8, ""), poll(9, "wvu")]
+    spark.createDataFrame(polls, "poll_id long, feed_id long, fetched_at timestamp, http_status int, xml string").write.parquet(
+        f"{tmp_path}/feed_polls.parquet")
+    got = {r.poll_id: r.previous_poll_id for r in collect.feed_coverage_gaps(spark, str(tmp_path)).collect()}
+    assert got == {3: 2, 9: 7}
