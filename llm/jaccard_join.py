@@ -2,8 +2,9 @@
 
 1. Every text becomes a set of hashed n-grams. Texts with equal sets are one from here on.
 2. Min-hash bands find sets that may be similar, and candidates form families. Two sets at
-   the threshold share a band in all but one of 10**8 cases, so families, each a small part
-   of the corpus, hold all links.
+   the threshold share two bands in all but one of 10**8 cases. Each set meets the first of
+   its band; where that leaves a band with several families, as common passages do, these
+   meet each other too. So families, each a small part of the corpus, hold all links.
 3. A family is laid out as a token-group matrix: groups of a few hundred sets, each with the
    union of its members' tokens. Sets that link to their family's most central member are
    settled. Every other set is a query to each group of its family: its overlap with the
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,10 @@ from llm.buffers import BASE, Hasher, Texts, lower_ascii, mix, text_slices, word
 from newsriver.operators.graph import connected_components
 from newsriver.session import checkpoint_root, ship_package
 
-#: Min-hashes in a band, and how often two sets at the threshold may share no band.
+#: Min-hashes in a band, and how often two sets at the threshold may share fewer than two bands, or look too different.
 ROWS, MISSED = 4, 1e-8
-#: Share of equal min-hashes that a candidate needs; sets at a similarity of 0.8 fall below once in 10**10 cases.
-ALIKE = 0.5
+#: Sets outside a band's largest family from which on only those that share a second band meet, and members they meet at once.
+CROWD = 1024
 GROUP_MEMBERS, GROUP_QUERIES = 256, 1024
 
 
@@ -57,7 +58,16 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_count(percent: int) -> int:
-    return math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** ROWS)))
+    same = min((percent / 100) ** ROWS, 1 - MISSED)
+    return next(n for n in count(2) if (1 - same) ** n + n * same * (1 - same) ** (n - 1) <= MISSED)
+
+
+def least_equal(percent: int, hashes: int) -> int:
+    """Equal min-hashes, of so many, that two sets at the threshold have in all but ``MISSED`` cases."""
+    same = min(percent / 100, 1 - MISSED)
+    ways = (math.lgamma(hashes + 1) - math.lgamma(k + 1) - math.lgamma(hashes - k + 1) for k in range(hashes + 1))
+    chances = accumulate(math.exp(w + k * math.log(same) + (hashes - k) * math.log1p(-same)) for k, w in enumerate(ways))
+    return next((k for k, below in enumerate(chances) if below > MISSED), hashes)
 
 
 def min_hashes(grams: np.ndarray, first: np.ndarray, count: int) -> np.ndarray:
@@ -98,21 +108,71 @@ def _band_keys(marks: Column, bands: int) -> Column:
     return F.array(*[F.xxhash64(F.lit(k), F.substring(marks, 4 * ROWS * k + 1, 4 * ROWS)) for k in range(bands)])
 
 
-def _agreement(a: bytes, b: bytes) -> float:
-    return float((np.frombuffer(a, np.uint32) == np.frombuffer(b, np.uint32)).mean())
+def _equal(a: bytes, b: bytes) -> int:
+    return int((np.frombuffer(a, np.uint32) == np.frombuffer(b, np.uint32)).sum())
+
 
+def _mixed(keys: DataFrame, family: DataFrame) -> DataFrame:
+    """The rows of (id, band) whose band holds several families, with its largest one and how many sets are outside it."""
+    rows = keys.join(family, "id", "left").select("id", "band", F.coalesce("component", "id").alias("family"))
+    parts = rows.groupBy("band", "family").agg(F.count("*").alias("n"))
+    bands = parts.groupBy("band").agg(F.max_by("family", F.struct("n", "family")).alias("largest"), F.sum("n").alias("members"),
+                                      (F.sum("n") - F.max("n")).alias("outside")).filter("outside > 0")
+    return rows.join(bands, "band")
 
-def _families(sets: DataFrame, bands: int) -> DataFrame:
+
+def _meetings(rows: DataFrame, marks: DataFrame, least: int) -> DataFrame:
+    """Links between families of one band: each set outside the largest family meets all members, a chunk at a time."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = held = families = None
+        for batch in batches:
+            band, chunk, role, family = (batch.column(n).to_numpy() for n in ("band", "chunk", "role", "family"))
+            brief = np.frombuffer(b"".join(batch.column("brief").to_pylist()), np.uint8).reshape(len(band), -1)
+            new = np.flatnonzero((np.diff(band) != 0) | (np.diff(chunk) != 0) | (np.diff(role) != 0)) + 1
+            found = [np.zeros((0, 2), np.int64)]
+            for a, b in zip([0, *new.tolist()], [*new.tolist(), len(band)]):
+                if cell != (band[a], chunk[a]):
+                    cell, held, families = (band[a], chunk[a]), brief[:0], family[:0]
+                if role[a] < 2:
+                    held, families = np.concatenate([held, brief[a:b]]), np.concatenate([families, family[a:b]])
+                for q in range(a, b) if role[a] else ():
+                    others = np.unique(families[(held == brief[q]).sum(1) >= least])
+                    found.append(np.stack([np.full(len(others), family[q]), others], 1))
+            links = np.concatenate(found)
+            links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["src", "dst"])
+
+    chunks = F.ceil(F.col("members") / CROWD).cast("int")
+    own = F.pmod(F.xxhash64("id"), chunks).cast("int")
+    outside = F.col("family") != F.col("largest")
+    members = rows.select("id", "band", "family", own.alias("chunk"), outside.cast("int").alias("role"))
+    guests = (rows.filter(outside & (chunks > 1)).select("id", "band", "family", own.alias("own"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"))
+              .filter("chunk != own").drop("own").withColumn("role", F.lit(2)))
+    shorten = F.udf(lambda m: np.frombuffer(m, np.uint8)[::4].tobytes(), "binary", useArrow=True)  # a byte of each min-hash
+    return (members.unionByName(guests).join(marks.select("id", shorten("marks").alias("brief")), "id")
+            .repartition("band", "chunk").sortWithinPartitions("band", "chunk", "role").mapInArrow(meet, "src long, dst long"))
+
+
+def _families(sets: DataFrame, percent: int) -> DataFrame:
     """(id, family, central) for the sets that may have a partner; ``central`` is the member with most candidates."""
+    bands = band_count(percent)
+    least = least_equal(percent, bands * ROWS)
     keys = sets.select("id", F.explode(_band_keys(F.col("marks"), bands)).alias("band"))
     shared = keys.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1")
     near = keys.join(shared, "band").groupBy("id", "head").agg(F.sum("n").alias("weight")).checkpoint()
     marks = sets.select("id", "marks")
-    agreement = F.udf(_agreement, "double", useArrow=True)
+    equal = F.udf(_equal, "int", useArrow=True)
     pairs = (near.filter("id != head").join(marks, "id")
              .join(marks.select(F.col("id").alias("head"), F.col("marks").alias("head_marks")), "head")
-             .filter(agreement("marks", "head_marks") >= ALIKE))
-    family = connected_components(pairs.select(F.col("id").alias("src"), F.col("head").alias("dst")))
+             .filter(equal("marks", "head_marks") >= least).select(F.col("id").alias("src"), F.col("head").alias("dst")).checkpoint())
+    met = connected_components(pairs).withColumnRenamed("node", "id")
+    mixed = _mixed(keys, met).filter("members > 2").checkpoint()  # two have met already
+    crowded = mixed.filter(F.col("outside") > CROWD).groupBy("id").agg(F.collect_list("band").alias("bands"))
+    twice = (crowded.select("id", "bands", F.explode("bands").alias("a")).select("id", "a", F.explode("bands").alias("b"))
+             .filter("a < b").select("id", F.xxhash64("a", "b").alias("band")))
+    rows = mixed.filter(F.col("outside") <= CROWD).unionByName(_mixed(twice, met))
+    family = connected_components(pairs.unionByName(_meetings(rows, marks, least)))
     weight = near.groupBy("id").agg(F.sum("weight").alias("weight"))
     family = family.select(F.col("node").alias("id"), F.col("component").alias("family")).join(weight, "id")
     central = family.groupBy("family").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("central"),
@@ -222,7 +282,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4, key: s
     profiles = _profiles(rows, width, band_count(percent)).checkpoint()
     digest = ["n_shingles", "digest", "digest_2"]
     sets = profiles.filter("n_shingles > 0").groupBy(*digest).agg(F.min("id").alias("id"), F.first("marks").alias("marks")).checkpoint()
-    families = _families(sets, band_count(percent)).checkpoint()
+    families = _families(sets, percent).checkpoint()
     members = _with_sets(rows.join(families, "id").select("id", "family", "central", "members", "text"), width)
     component = connected_components(_family_links(members, percent))
     classes = (sets.select(*digest, F.col("id").alias("node")).join(component, "node", "left")

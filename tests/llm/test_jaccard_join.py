@@ -70,3 +70,17 @@ def test_copies_among_documents_that_share_boilerplate(spark):
         rows.append((pair + 300, " ".join(shared + own), None, None))
     got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {i: i % 300 for i in range(600)}
+
+
+@pytest.mark.parametrize("crowd", [1024, 12])
+def test_copies_among_documents_made_of_shared_passages(spark, monkeypatch, crowd):
+    """Two near copies, and before them many texts that hold half of their passages and others of a common stock."""
+    monkeypatch.setattr(jaccard_join, "CROWD", crowd)
+    rng = random.Random(1)
+    passages = [[f"p{n}w{k}" for k in range(12)] + ["-"] * 3 for n in range(208)]
+    texts = [rng.sample(passages[:8], 4) + rng.sample(passages[8:], 4) for _ in range(3000)] + [passages[:8]] * 2
+    words = [[w for passage in text for w in passage] for text in texts]
+    words[-1][50] = words[-1][80] = "changed"
+    rows = [(i, " ".join(w), None, None) for i, w in enumerate(words)]
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: min(i, 3000) for i in range(3002)}
