@@ -60,6 +60,7 @@ class Element:
     tag: str
     aside: bool
     main: bool
+    silent: bool = False  # nothing inside is text of the page
     last: int = -1  # the latest block directly inside
 
 
@@ -89,7 +90,7 @@ class PageReader:
 
     def __init__(self, html: str) -> None:
         self.open, self.blocks, self.current = [Element("", False, False)], [], None
-        self.silent = self.link = 0
+        self.link = 0
         at = 0
         while token := TOKEN.match(html, at):
             at = token.end()
@@ -113,35 +114,30 @@ class PageReader:
             self.link += tag == "a"
             return
         self.current, self.link = None, 0
-        if tag in VOID:
+        if tag in VOID or tag in {"svg", "math"} and attrs.endswith("/"):
             return
-        if tag in SILENT:
-            self.silent += tag != "head"
         while len(self.open) > 1 and self.open[-1].tag in ENDS_OPEN.get(tag, {"p"}):
             self.open.pop()
-        if tag == "body":
-            self.silent = 0
         outer, aside, main = self.open[-1], tag in ASIDE_TAGS, tag in MAIN_TAGS
         if attrs:
             named_aside, named_main = named_evidence(attrs)
             aside |= named_aside and tag not in NEUTRAL
             main |= named_main and tag != "body"
         aside |= tag == "header" and not outer.main
-        self.open.append(Element(tag, outer.aside or aside, outer.main or main))
+        silent = tag != "body" and (outer.silent or tag in SILENT - {"head"})
+        self.open.append(Element(tag, outer.aside or aside, outer.main or main, silent))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.link -= tag == "a" and self.link > 0
             return
         self.current, self.link = None, 0
-        if tag in SILENT and self.silent:
-            self.silent -= tag != "head"
         if any(e.tag == tag for e in self.open[1:]):
             while self.open.pop().tag != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if self.silent or not data:
+        if self.open[-1].silent or not data:
             return
         if self.current is None:
             if data.isspace():

@@ -17,6 +17,7 @@ LONG = "A paragraph of the article that goes on for quite a few words, as such t
      f"Title\n{LONG}\nShort.\n{LONG}"),
     (f"<div class='has-sidebar'><main><div class=cookie-notice>{LONG}</div><p>One<br>two <b>three</b>four</p><aside>{LONG}</aside></main></div>",
      "One two threefour"),
+    (f"<article><select><option>A<option>B</select><p>{LONG}</p><svg class=icon /><p>{LONG}</p></article>", f"{LONG}\n{LONG}"),
     (f"<ul>{'<li><a href=x>A link with some words in it</a>' * 20}</ul>", ""),
 ])
 def test_pages(html, text):
