@@ -51,14 +51,17 @@ TOKEN = re.compile(
     r"""|<(?P<start>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(?P<start_>[a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)|<[^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
-#: Prices: of a cut against clear evidence, for standing in the article, and of each smoothness edge.
-CERTAIN, ARTICLE, SMOOTH = 1000, 12, 3
+#: What a mark of boilerplate says: nothing, little (it is on a distant wrapper, which may hold the whole page), or
+#: much: on the parent, on the element itself, or on one that never holds an article.
+CLEAR, DISTANT, PARENT, MARKED, FIRM = range(5)
+#: Prices: of a cut against clear evidence, for standing in the article, for a distant mark, and of each smoothness edge.
+CERTAIN, ARTICLE, DOUBT, SMOOTH = 1000, 12, 3, 3
 
 
 @dataclass
 class Element:
     tag: str
-    aside: bool
+    aside: int
     main: bool
     silent: bool = False  # nothing inside is text of the page
     last: int = -1  # the latest block directly inside
@@ -66,7 +69,7 @@ class Element:
 
 @dataclass
 class Block:
-    aside: bool
+    aside: int
     main: bool
     sibling: int
     heading: bool = False
@@ -75,21 +78,22 @@ class Block:
 
 
 @lru_cache(maxsize=4096)
-def named_evidence(attrs: str) -> tuple[bool, bool]:
-    """Whether a tag's attributes mark boilerplate, and whether they mark the article."""
+def named_evidence(attrs: str) -> tuple[int, bool]:
+    """How a tag's attributes mark boilerplate, and whether they mark the article."""
     named = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attrs)}
     names = [NAME_PARTS.findall(n) for n in f"{named.get('class', '')} {named.get('id', '')}".split()]
     words = {w.lower() for parts in names if parts and parts[0] not in {"has", "with", "no", "without"} for w in parts}
     role = named.get("role", "").lower()
     hidden = "hidden" in named or re.search(r"display\s*:\s*none", named.get("style", "")) is not None
-    return hidden or role in ASIDE_ROLES or bool(words & ASIDE_WORDS), role in MAIN_ROLES or bool(words & MAIN_WORDS)
+    aside = FIRM if hidden or role in ASIDE_ROLES - {"form"} else MARKED if role == "form" or words & ASIDE_WORDS else CLEAR
+    return aside, role in MAIN_ROLES or bool(words & MAIN_WORDS)
 
 
 class PageReader:
     """Collects a page's blocks; open, wrong and missing tags are taken as browsers do, as far as it matters here."""
 
     def __init__(self, html: str) -> None:
-        self.open, self.blocks, self.current = [Element("", False, False)], [], None
+        self.open, self.blocks, self.current = [Element("", CLEAR, False)], [], None
         self.link = 0
         at = 0
         while token := TOKEN.match(html, at):
@@ -118,14 +122,17 @@ class PageReader:
             return
         while len(self.open) > 1 and self.open[-1].tag in ENDS_OPEN.get(tag, {"p"}):
             self.open.pop()
-        outer, aside, main = self.open[-1], tag in ASIDE_TAGS, tag in MAIN_TAGS
+        outer, main = self.open[-1], tag in MAIN_TAGS
+        aside = MARKED if tag in {"form", "fieldset"} else FIRM if tag in ASIDE_TAGS else CLEAR
         if attrs:
             named_aside, named_main = named_evidence(attrs)
-            aside |= named_aside and tag not in NEUTRAL
+            aside = max(aside, named_aside if tag not in NEUTRAL else CLEAR)
             main |= named_main and tag != "body"
-        aside |= tag == "header" and not outer.main
+        if tag == "header" and not outer.main:
+            aside = FIRM
+        passed = outer.aside if outer.aside in {CLEAR, FIRM} else DISTANT if tag in MAIN_TAGS else max(outer.aside - 1, DISTANT)
         silent = tag != "body" and (outer.silent or tag in SILENT - {"head"})
-        self.open.append(Element(tag, outer.aside or aside, outer.main or main, silent))
+        self.open.append(Element(tag, max(passed, aside), outer.main or main, silent))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -153,11 +160,13 @@ class PageReader:
 
 def price(block: Block, text: str, has_main: bool) -> int:
     """How much more it costs to call a block boilerplate than content; below zero, the other way round."""
-    if block.aside:
+    if block.aside > DISTANT:
         return -CERTAIN
     share = min(block.linked / len(text), 1.0)
     own = min(len(text.split()), 40) // 4 + 2 * text.endswith((".", "!", "?", "…", "。", '"', "”")) - round(14 * share)
-    if block.main:
+    if block.aside:
+        own -= DOUBT
+    if block.main and not (block.aside and has_main):
         return ARTICLE + own
     return own - (ARTICLE if has_main else 2 - 4 * block.heading)
 

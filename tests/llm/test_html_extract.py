@@ -18,6 +18,9 @@ LONG = "A paragraph of the article that goes on for quite a few words, as such t
     (f"<div class='has-sidebar'><main><div class=cookie-notice>{LONG}</div><p>One<br>two <b>three</b>four</p><aside>{LONG}</aside></main></div>",
      "One two threefour"),
     (f"<article><select><option>A<option>B</select><p>{LONG}</p><svg class=icon /><p>{LONG}</p></article>", f"{LONG}\n{LONG}"),
+    (f"<form><div><div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div></div></form>", f"Title\n{LONG}\n{LONG}"),
+    (f"<div class=content-sidebar-wrap><article><p>{LONG}</p></article><div class=sidebar><p>{LONG}</p></div></div>", LONG),
+    (f"<article><p>{LONG}</p></article><div id=comments><article><p>{LONG}</p></article></div><footer><div><div>{LONG}</div></div></footer>", LONG),
     (f"<ul>{'<li><a href=x>A link with some words in it</a>' * 20}</ul>", ""),
 ])
 def test_pages(html, text):
