@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import (decontaminate, html_extract, jaccard_join, mixing, quality_model, quality_rules, substring_dedup, token_records,
-                 url_reputation)
+from llm import (decontaminate, html_extract, jaccard_join, license_scan, mixing, quality_model, quality_rules, substring_dedup,
+                 token_records, url_reputation, whitening)
 from newsriver.session import checkpoint_root, table_path
 
 
@@ -97,3 +97,26 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     outcomes = named.filter("host != ''").join(labels, "doc_id").select("host", good.alias("good"))
     return url_reputation.judge_urls(pages, outcomes, BLOCKED_URLS, ALLOWED_URLS)
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or quotes: places of the base phrases, all labels, and how sure the best match is."""
+    found = license_scan.scan_licenses(_table(spark, root, "documents"))
+    starts = F.transform("base", lambda p: p["start"])
+    sureness = F.coalesce(F.array_max(F.transform("detections", lambda p: p["surety"])), F.lit(0.0))
+    labels = [F.transform(places, lambda p: F.struct(p["label"].alias("label"))) for places in ("base", "detections")]
+    return found.select("doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(starts).cast("long").alias("first_word"),
+                        F.array_max(starts).cast("long").alias("last_word"), license_scan.label_list(F.col("base")).alias("base_labels"),
+                        license_scan.label_list(F.concat(*labels)).alias("labels"), sureness.alias("score"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's place along the four main axes of the corpus, one row for each axis, with the fit's figures."""
+    vectors = _table(spark, root, "embeddings")
+    fit = whitening.fit_whitening(vectors, components=4)
+    shares = [float(v / fit.total_variance) for v in fit.variances]
+    rows = whitening.whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+    return rows.select("vec_id", (F.col("axis") + 1).cast("int").alias("component"), F.lit(fit.n).cast("long").alias("n"),
+                       F.col("deviation").cast("long").alias("deviation"), "whitened",
+                       F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "axis").alias("explained"),
+                       F.lit(float(fit.identity_error)).alias("identity_error"))
