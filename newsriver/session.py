@@ -54,7 +54,7 @@ _SHIPPED: set[tuple[str, str]] = set()
 def ship_package(spark: SparkSession, package: str = __package__) -> None:
     """Make ``package`` importable by executor Python workers, once per application.
 
-    The package's source is zipped into the checkpoint folder through Spark's own
+    Other packages build on this one, which is sent with them. The package's source is zipped into the checkpoint folder through Spark's own
     file system layer, so any store works, and added with ``addPyFile``. A package
     that was itself loaded from an archive (``--py-files``) is there already.
     """
@@ -62,6 +62,8 @@ def ship_package(spark: SparkSession, package: str = __package__) -> None:
     key = (sc.applicationId, package)
     if key in _SHIPPED:
         return
+    if package != __package__:
+        ship_package(spark)
     folder = Path(importlib.import_module(package).__file__).parent
     if folder.is_dir():
         packed = io.BytesIO()
