@@ -38,14 +38,29 @@ class Loader:
         self.wh = warehouse(spark, wh)
         self._enricher = enricher
 
+    def _loads(self, table: str) -> set[int]:
+        """Last messages of the batch loads that have committed to a table."""
+        names = (n.split("=", 1)[1] for n in tables.committed_units(self.spark, f"{self.wh}/{table}", "load"))
+        return {int(n) for n in names if n.isdigit()}
+
     def new_messages(self, messages: DataFrame) -> DataFrame:
-        """Messages after the last finished load. The load is named after the last of them, so an
-        interrupted load is taken up again, and one without new messages finds its work done."""
-        loads = tables.committed_units(self.spark, f"{self.wh}/load_audit", "load")
-        done = max((int(n.split("=", 1)[1]) for n in loads), default=-1)
-        last = messages.agg(F.max("msg_offset")).first()[0]
-        self.load_id = str(max(done, -1 if last is None else last))
-        return messages.filter((F.col("msg_offset") > done) & (F.col("msg_offset") <= int(self.load_id)))
+        """Messages after the last load, which is finished first if it was stopped half-way.
+
+        A load is named after its last message. So an interrupted load is taken up again with the
+        messages it had, whatever has arrived since, and one without new messages finds its work done.
+        """
+        done = max(self._loads("load_audit"), default=-1)
+        last = messages.agg(F.greatest(F.coalesce(F.max("msg_offset"), F.lit(done)), F.lit(done))).first()[0]
+
+        def until(end: int) -> DataFrame:
+            self.load_id = str(end)
+            return messages.filter((F.col("msg_offset") > done) & (F.col("msg_offset") <= end))
+
+        for stopped in sorted(n for n in self._loads("quarantine") if done < n < last):
+            LOG.warning("finishing load %s, which was stopped", stopped)
+            self.run(until(stopped))
+            done = stopped
+        return until(last)
 
     @property
     def enricher(self) -> enrich_plan.Enricher:
@@ -122,8 +137,8 @@ class Loader:
         return {"staged": staged, "inserted": inserted, "documents": indexed, "landed": landed, "audit": audit}
 
 
-def _loader(spark: SparkSession, root: str, wh: str | None) -> tuple[Loader, DataFrame]:
-    loader = Loader(spark, root, wh=wh)
+def _loader(spark: SparkSession, root: str, wh: str | None, enricher: enrich_plan.Enricher | None = None) -> tuple[Loader, DataFrame]:
+    loader = Loader(spark, root, enricher=enricher, wh=wh)
     return loader, loader.new_messages(read_table(spark, root, "news_messages"))
 
 
@@ -145,9 +160,9 @@ def land_articles(spark: SparkSession, root: str, wh: str | None = None) -> Data
     return ld.land(ld.stage(messages)).select(*load.LANDING_COLUMNS)
 
 
-def ingest_news(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+def ingest_news(spark: SparkSession, root: str, wh: str | None = None, enricher: enrich_plan.Enricher | None = None) -> DataFrame:
     """Load the messages that arrived since the last run; returns the article table after it."""
-    ld, messages = _loader(spark, root, wh)
+    ld, messages = _loader(spark, root, wh, enricher)
     ld.run(messages)
     return stores.articles(spark, root, ld.wh)
 

@@ -8,6 +8,7 @@ items that closed before the cut; the parse runs in an Arrow-batched pandas UDF
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from xml.sax.saxutils import unescape
 
 import pandas as pd
 from pyspark.sql import Column
@@ -34,6 +35,13 @@ def _text(el):
     return None if el is None else "".join(el.itertext()).strip()
 
 
+def _markup(el):
+    """The element's content with the tags inside it, which feeds should escape but don't always."""
+    if el is None:
+        return None
+    return ((el.text or "") + unescape("".join(ET.tostring(child, encoding="unicode") for child in el))).strip()
+
+
 def _child(item, *names):
     for n in names:
         el = item.find(n)
@@ -48,7 +56,7 @@ def _entry(item, position):
         return None
     author_el = _child(item, f"{DC}creator", "author")
     date_el = _child(item, f"{DC}date", "pubDate")
-    return (position, _text(item.find("title")), _text(link), _text(item.find("description")),
+    return (position, _text(item.find("title")), _text(link), _markup(item.find("description")),
             _text(author_el), _text(date_el))
 
 

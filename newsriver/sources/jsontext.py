@@ -22,7 +22,8 @@ def _no_constants(name):
 
 
 def strict_loads(text):
-    return json.loads(text, parse_constant=_no_constants)
+    """The decoded text. Whole numbers become floats, as Python reads no int of over 4,300 digits."""
+    return json.loads(text, parse_constant=_no_constants, parse_int=float)
 
 
 def _utf8(s):

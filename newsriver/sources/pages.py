@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 BODY_CLASS = "content_text text-l"
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
          "track", "wbr"}
+#: Elements that end with the paragraph they stand in, even without an end tag. Others stay open.
+_INLINE = {"a", "b", "big", "code", "em", "font", "i", "mark", "nobr", "s", "small", "span", "strike", "strong", "sub", "sup", "tt", "u"}
 
 
 class _BodyParser(HTMLParser):
@@ -35,7 +37,7 @@ class _BodyParser(HTMLParser):
         if self.p_depth is not None:
             if self.p_match:
                 self.paragraphs.append("".join(self.buf).strip())
-            del self.stack[self.p_depth:]
+            self.stack[self.p_depth:] = [tag for tag in self.stack[self.p_depth + 1:] if tag not in _INLINE]
             self.p_depth, self.p_match, self.buf = None, False, []
 
     def handle_starttag(self, tag, attrs):

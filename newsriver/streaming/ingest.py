@@ -25,7 +25,7 @@ def start(spark: SparkSession, root: str, messages: DataFrame, checkpoint: str,
     enricher = enricher or Enricher(spark, root, wh)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        ld = Loader(spark, root, load_id=str(batch_id), enricher=enricher, wh=wh)
+        ld = Loader(spark, root, load_id=f"batch-{batch_id}", enricher=enricher, wh=wh)
         staged = ld.stage(batch)
         inserted = ld.insert(staged)
         if stop_after_store and batch_id in stop_after_store:

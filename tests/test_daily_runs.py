@@ -6,8 +6,10 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from newsriver import vocab
 from newsriver.functions import dates
 from newsriver.plans import collect, index, ingest, report, stores
+from newsriver.plans.enrich import Enricher
 
 TABLES = ["news_messages", "news_article", "search_docs", "landing_files", "feed_polls", "page_fetches", "category_labels"]
 NOW = datetime(2026, 3, 14, 3, tzinfo=timezone.utc)
@@ -60,6 +62,32 @@ def test_each_run_takes_what_is_new(spark, root, tmp_path):
     assert run() == ([], 0, top, now_kept)
 
 
+def plain_models(spark, root):
+    return Enricher(spark, root, category=lambda texts: ["경제"] * len(texts), keywords=lambda texts: [["a"]] * len(texts),
+                    embedding=lambda texts: [[1.0] * vocab.EMBEDDING_DIM] * len(texts))
+
+
+@pytest.mark.parametrize("after", ["stage", "insert", "index", "land"])
+def test_stopped_load_is_finished_before_the_next(spark, root, tmp_path, monkeypatch, after):
+    wh, models, step = f"{tmp_path}/warehouse", plain_models(spark, root), getattr(ingest.Loader, after)
+
+    def stop(*args):
+        step(*args)
+        raise KeyboardInterrupt
+
+    before = stores.articles(spark, root).count()
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(ingest.Loader, after, stop)
+        ingest.ingest_news(spark, root, wh, models)
+    message = {"title": "A new title", "link": "https://news.example/one", "summary": "s", "published": "2026-03-14T10:00:00+09:00"}
+    add(spark, root, "news_messages", msg_offset=10**9, broker_ts=NOW, value=json.dumps(message))
+    articles = ingest.ingest_news(spark, root, wh, models)
+    new = [r.id for r in articles.join(stores.articles(spark, root).select("id"), "id", "left_anti").collect()]
+    docs = [r.id for r in stores.search_index(spark, root, wh).filter(F.col("id").isin(new)).collect()]
+    assert len(new) > 1 and articles.count() == before + len(new) and sorted(docs) == sorted(new)
+    assert stores.landing_files(spark, root, wh).filter("file_name = '20260314_A_new_title.json'").count() == 1
+
+
 def test_failed_index_write_stops_no_other_sink(spark, root, tmp_path, monkeypatch):
     wh = f"{tmp_path}/warehouse"
 

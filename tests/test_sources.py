@@ -21,6 +21,11 @@ def test_feed_keeps_closed_items_of_a_cut_document():
     assert third[1] == "T & U" and third[4] == "lee" and third[5] == "Tue"
 
 
+def test_feed_keeps_markup_that_is_not_escaped():
+    item = "<rss><item><title>a <i>b</i></title><link>l</link><description> Hi <b>x</b> &amp; <i>y</i>z </description></item></rss>"
+    assert parse_feed(item)[1] == [(1, "a b", "l", "Hi <b>x</b> & <i>y</i>z", None, None)]
+
+
 def test_feed_null_and_garbage():
     assert parse_feed(None) == (False, [])
     assert parse_feed("<html>") == (False, [])
@@ -40,6 +45,17 @@ def test_body_unclosed_and_script():
     assert extract_paragraphs(html) == ["one", "two", ""]
 
 
+def test_body_ends_with_its_parent():
+    assert extract_paragraphs('<p>a<div><p class="content_text text-l">b</div>after') == ["b"]
+    assert extract_paragraphs('<p class="content_text text-l">a<b>b</p><p class="content_text text-l">c</b>d</p>') == ["ab", "cd"]
+
+
+def test_numbers_of_any_length_are_json():
+    message = '{"title": "t", "link": "l", "summary": "s", "published": "p", "n": %s}'
+    assert _decode_message(message % ("9" * 5000))[0] is None
+    assert _decode_message(message % "NaN")[0] == "not_json"
+
+
 def test_message_validation_reasons():
     assert _decode_message(None)[0] == "null_value"
     assert _decode_message("test-message")[0] == "not_json"
