@@ -13,17 +13,19 @@ from newsriver.operators import keywords as kw
 from newsriver.plans import stores
 from newsriver.session import read_table, warehouse
 from newsriver.sinks import tables
-from newsriver.sources.landing import SCAN_COLUMNS, dated_records, scan_landing
+from newsriver.sources.landing import SCAN_COLUMNS, distinct_files, scan_landing
 from newsriver.sources.jsontext import decode_landing
 
 REPORT_COLUMNS = ["report_date", "covered_date", "rank", "keyword", "count"]
 
 
 def landed_records(spark: SparkSession, root: str, report_date: str | None = None, wh: str | None = None) -> DataFrame:
-    """Distinct decoded landing records with a readable date (``write_ts``, ``day``),
-    limited to the day before ``report_date`` when one is given."""
-    where = kw.previous_day_predicate(report_date) if report_date else None
-    return dated_records(stores.landing_files(spark, root, wh), where)
+    """Distinct landing records with a readable date (``write_ts``, ``day``), of the day before
+    ``report_date`` when one is given. They come from the day index, which takes in new files first."""
+    records = stores.landing_index(spark, root, wh)
+    if report_date:
+        records = records.filter(F.col("day") == F.lit(dates.previous_day(report_date)))
+    return distinct_files(records)
 
 
 def scan_landing_files(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,15 @@ between two runs are part of the next one, and no reader sees half a change.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver.operators import load
-from newsriver.session import read_table
+from newsriver.session import checkpoint_root, read_table, ship_package, table_path
 from newsriver.sinks import tables
+from newsriver.sources.landing_index import landed_records
 
 FILE_KEY = ["file_name", "modified_at", "body_sha"]
 
@@ -44,6 +47,17 @@ def landing_files(spark: SparkSession, root: str, wh: str | None = None) -> Data
     return _with_units(base, wh, ("landing", "load"))
 
 
+def landing_index(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+    """The dated records of every file ever landed, from stored indexes by day: one beside the shared
+    checkpoints for the input table, and one in the warehouse for what was loaded there."""
+    ship_package(spark)
+    table = table_path(root, "landing_files")
+    index = f"{checkpoint_root(spark).rstrip('/')}/newsriver-landing-index/{hashlib.sha256(table.encode()).hexdigest()[:16]}"
+    records = landed_records(spark, [table], index)
+    loads = [f"{wh}/landing/{name}" for name in tables.committed_units(spark, f"{wh}/landing", "load")] if wh else []
+    return records.unionByName(landed_records(spark, loads, f"{wh}/landing_index")) if loads else records
+
+
 def live_landing(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """Landed files that are not archived yet, with ``body_sha``, the digest of their body."""
     files = landing_files(spark, root, wh).withColumn("body_sha", F.sha2("body", 256))

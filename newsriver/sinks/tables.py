@@ -60,6 +60,18 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every data file in a folder (or the file itself) with a stamp that changes when it does."""
+    fs, p = _fs(spark, path)
+    found, it = {}, fs.listFiles(p, True) if fs.exists(p) else None
+    while it is not None and it.hasNext():
+        file = it.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            name = file.getPath().toString()
+            found[name] = f"{name} {file.getModificationTime()} {file.getLen()}"
+    return found
+
+
 def committed_units(spark: SparkSession, table: str, prefix: str) -> list[str]:
     """Committed unit folders (``<prefix>=<value>``) under a table folder."""
     return [n for n in list_children(spark, table)
