@@ -42,21 +42,25 @@ def split_keyword_replies(spark: SparkSession, root: str) -> DataFrame:
     return r.select("reply_id", "msg_offset", "reply", split_keyword_reply(F.col("reply")).alias("keywords"))
 
 
+def recorded_answers(spark: SparkSession, root: str) -> DataFrame:
+    """(msg_offset, category, keywords) from the language model's recorded replies; the first reply that came counts."""
+    asked = read_table(spark, root, "model_replies").filter("reply is not null")
+    first = [F.min_by("reply", F.when(F.col("step") == step, F.struct("replied_at", "reply_id"))).alias(step) for step in ("category", "keywords")]
+    answers = asked.filter(F.col("step").isin("category", "keywords")).groupBy("msg_offset").agg(*first)
+    return answers.select("msg_offset", text.normalize_category(F.col("category")).alias("category"),
+                          split_keyword_reply(F.col("keywords")).alias("keywords"))
+
+
 def enrich_from_replies(spark: SparkSession, root: str) -> DataFrame:
-    """Category and keywords of each valid message from the language model's recorded replies.
+    """Category and keywords of each valid message from the recorded replies.
 
-    The first reply that came counts. A step without one failed, which sets only its own flag.
+    A step without a reply failed, which sets only its own flag.
     """
-    asked = read_table(spark, root, "model_replies").filter("reply is not null")
-    first = [F.min_by("reply", F.when(F.col("step") == step, F.struct("replied_at", "reply_id"))).alias(f"{step}_reply")
-             for step in ("category", "keywords")]
-    answers = asked.filter(F.col("step").isin("category", "keywords")).groupBy("msg_offset").agg(*first)
     valid = msg.parse(read_table(spark, root, "news_messages")).filter("parse_ok").select("msg_offset")
-    category, keywords = F.col("category_reply"), F.col("keywords_reply")
-    return valid.join(answers, "msg_offset", "left").select(
-        "msg_offset", F.coalesce(text.normalize_category(category), F.lit(vocab.UNCLASSIFIED)).alias("category"),
-        F.coalesce(split_keyword_reply(keywords), F.array().cast("array<string>")).alias("keywords"),
-        category.isNull().alias("category_failed"), keywords.isNull().alias("keywords_failed"))
+    return valid.join(recorded_answers(spark, root), "msg_offset", "left").select(
+        "msg_offset", F.coalesce("category", F.lit(vocab.UNCLASSIFIED)).alias("category"),
+        F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
+        F.col("category").isNull().alias("category_failed"), F.col("keywords").isNull().alias("keywords_failed"))
 
 
 def gold_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -128,6 +132,19 @@ def extract_keywords(spark: SparkSession, root: str) -> DataFrame:
     return en.tfidf_keywords(m, "msg_offset", "model_input", store_idf(spark, root))
 
 
+def with_flags(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Fallbacks and failure flags for the three results; an embedding must be whole and finite."""
+    whole = (F.size("embedding") == vocab.EMBEDDING_DIM) & F.forall(
+        "embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    rows = rows.withColumn("embedding", F.when(whole, F.col("embedding")))
+    return rows.select(
+        *columns, F.coalesce("category", F.lit(vocab.UNCLASSIFIED)).alias("category"),
+        F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
+        F.coalesce("embedding", F.array().cast("array<float>")).alias("embedding"),
+        F.col("category").isNull().alias("category_failed"), F.col("keywords").isNull().alias("keywords_failed"),
+        F.col("embedding").isNull().alias("embedding_failed"))
+
+
 class Enricher:
     """Category, keywords and embedding of messages.
 
@@ -163,15 +180,24 @@ class Enricher:
             rows = rows.withColumn("keywords", en.answers(self.keywords, "array<string>")(text_in))
         else:
             rows = rows.join(en.tfidf_keywords(inputs, "msg_offset", "model_input", self.idf), "msg_offset", "left")
-        whole = (F.size("embedding") == vocab.EMBEDDING_DIM) & F.forall(
-            "embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-        rows = rows.withColumn("embedding", F.when(whole, F.col("embedding")))
-        return rows.select(
-            *inputs.columns, F.coalesce("category", F.lit(vocab.UNCLASSIFIED)).alias("category"),
-            F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
-            F.coalesce("embedding", F.array().cast("array<float>")).alias("embedding"),
-            F.col("category").isNull().alias("category_failed"), F.col("keywords").isNull().alias("keywords_failed"),
-            F.col("embedding").isNull().alias("embedding_failed"))
+        return with_flags(rows, inputs.columns)
+
+
+class ReplayedEnricher:
+    """Enricher that takes category and keywords from recorded replies, by message, and only embeds anew."""
+
+    def __init__(self, spark: SparkSession, root: str, embedding: en.Model | None = None):
+        ship_package(spark)
+        self.answers, self.embedding = recorded_answers(spark, root), embedding
+        self.embedder = None if embedding else en.fit_embedder(msg.cleaned(read_table(spark, root, "news_messages")), "content")
+
+    def apply(self, inputs: DataFrame) -> DataFrame:
+        rows = inputs.join(self.answers, "msg_offset", "left")
+        if self.embedding:
+            rows = rows.withColumn("embedding", en.answers(self.embedding, "array<float>")(F.col("model_input")))
+        else:
+            rows = en.embed(self.embedder, rows, "model_input")
+        return with_flags(rows, inputs.columns)
 
 
 def enrich_articles(spark: SparkSession, root: str) -> DataFrame:

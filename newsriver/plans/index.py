@@ -17,7 +17,7 @@ def orphan_search_docs(spark: SparkSession, root: str) -> DataFrame:
     return store.orphans(docs, read_table(spark, root, "news_article")).select("doc_id", "id")
 
 
-def reconcile_search_index(spark: SparkSession, root: str, allow_empty_store: bool = False, wh: str | None = None) -> DataFrame:
+def reconcile_search_index(spark: SparkSession, root: str | None, allow_empty_store: bool = False, wh: str | None = None) -> DataFrame:
     """Delete orphaned documents; returns the index after the job.
 
     Documents are snapshotted before store ids are read, so an article inserted

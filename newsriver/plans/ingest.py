@@ -30,10 +30,10 @@ STAGED_COLUMNS = ["msg_offset", "broker_ts", "value", "title", "url", "summary",
 
 
 class Loader:
-    """The stores one load writes to, under the warehouse of a data root."""
+    """The stores one load writes to: those of a data root, or empty ones without it, and a warehouse's additions."""
 
-    def __init__(self, spark: SparkSession, root: str, load_id: str | None = None,
-                 enricher: enrich_plan.Enricher | None = None, wh: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, load_id: str | None = None,
+                 enricher: enrich_plan.Enricher | enrich_plan.ReplayedEnricher | None = None, wh: str | None = None):
         self.spark, self.root, self.load_id = spark, root, load_id
         self.wh = warehouse(spark, wh)
         self._enricher = enricher

@@ -60,7 +60,7 @@ def top_keywords_trimmed(spark: SparkSession, root: str, report_date: str = voca
         landed_records(spark, root, report_date), trim=True), k)
 
 
-def _publish(spark: SparkSession, wh: str, rows: DataFrame, start: date, end: date) -> None:
+def publish(spark: SparkSession, wh: str, rows: DataFrame, start: date, end: date) -> None:
     """Commit the reports of all dates from ``start`` to ``end``, those without a row included."""
     unit = tables.next_unit(spark, f"{wh}/daily_report_dates")
     tables.commit_once(rows, unit.replace("/daily_report_dates/", "/daily_report/"))
@@ -89,7 +89,7 @@ def daily_keyword_report(spark: SparkSession, root: str, report_date: str = voca
     records = landed_records(spark, root, report_date, wh).select("keyword_list").cache()
     if not records.isEmpty():
         top = kw.top_keywords(kw.keyword_counts(records), 10)
-        _publish(spark, wh, top.select(F.lit(day).alias("report_date"), F.lit(day - timedelta(days=1)).alias("covered_date"),
+        publish(spark, wh, top.select(F.lit(day).alias("report_date"), F.lit(day - timedelta(days=1)).alias("covered_date"),
                                        "rank", "keyword", "count"), day, day)
         archive_landing(spark, root, report_date, wh)
     records.unpersist()
@@ -109,20 +109,22 @@ def backfill_daily_reports(spark: SparkSession, root: str, start_date: str = "20
     top = kw.daily_top(kw.daily_counts(landed_records(spark, root, wh=wh)))
     rows = (top.withColumn("report_date", F.date_add("day", 1)).filter(within)
             .select("report_date", F.col("day").alias("covered_date"), "rank", "keyword", "count"))
-    _publish(spark, wh, rows, start, end)
+    publish(spark, wh, rows, start, end)
     return published_reports(spark, wh).filter(within)
 
 
-def archive_landing(spark: SparkSession, root: str, report_date: str = vocab.DEFAULT_REPORT_DATE,
-                    wh: str | None = None) -> DataFrame:
+def archive_landing(spark: SparkSession, root: str | None, report_date: str = vocab.DEFAULT_REPORT_DATE,
+                    wh: str | None = None, among: DataFrame | None = None) -> DataFrame:
     """Move landed files dated before ``report_date`` (or unreadable) to a
-    day-partitioned archive; returns the files that this run moved.
+    day-partitioned archive; returns the files that this run moved. ``among`` has
+    the names (file_name) of those that may be moved, by default all.
 
     A file leaves the live set by being in a committed part of the archive, so files
     that arrive meanwhile stay, and a failed run moves nothing.
     """
     wh = warehouse(spark, wh)
     live = stores.live_landing(spark, root, wh).dropDuplicates(stores.FILE_KEY)
+    live = live if among is None else live.join(among.select("file_name"), "file_name", "left_semi")
     ts = F.when(F.col("record.parse_ok"), dates.parse_stored_iso(F.col("record.write_date")))
     archived = (live.withColumn("record", decode_landing(F.col("body"), embedding=False)).withColumn("write_ts", ts)
                 .filter(F.col("write_ts").isNull() | (F.col("write_ts") < dates.day_start(report_date)))

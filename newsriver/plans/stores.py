@@ -12,12 +12,21 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsriver.operators import load
 from newsriver.session import checkpoint_root, read_table, ship_package, table_path
 from newsriver.sinks import tables
 from newsriver.sources.landing_index import landed_records
 
 FILE_KEY = ["file_name", "modified_at", "body_sha"]
+ARTICLES = ("id bigint, url string, title string, writer string, write_date timestamp, category string, content string, "
+            "keywords array<string>, embedding array<float>")
+DOCUMENTS = ("doc_id string, id bigint, title string, writer string, write_date string, category string, content string, url string, "
+             "keywords array<string>, embedding array<float>")
+FILES = "file_name string, modified_at timestamp, body string"
+
+
+def _base(spark: SparkSession, root: str | None, name: str, schema: str) -> DataFrame:
+    """An input table's columns of ``schema``; without a root, the store begins empty."""
+    return spark.createDataFrame([], schema) if root is None else read_table(spark, root, name).select(*[c.split()[0] for c in schema.split(", ")])
 
 
 def _with_units(base: DataFrame, wh: str | None, *units: tuple[str, str], exclude: str | None = None) -> DataFrame:
@@ -27,23 +36,23 @@ def _with_units(base: DataFrame, wh: str | None, *units: tuple[str, str], exclud
     return base
 
 
-def articles(spark: SparkSession, root: str, wh: str | None = None, exclude: str | None = None) -> DataFrame:
+def articles(spark: SparkSession, root: str | None, wh: str | None = None, exclude: str | None = None) -> DataFrame:
     """The article store; ``exclude`` leaves one load out."""
-    base = read_table(spark, root, "news_article").select(*load.ARTICLE_COLUMNS)
+    base = _base(spark, root, "news_article", ARTICLES)
     return _with_units(base, wh, ("store", "load"), exclude=exclude)
 
 
-def search_index(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+def search_index(spark: SparkSession, root: str | None, wh: str | None = None) -> DataFrame:
     """The search index, with documents of loads and repairs and without pruned ones."""
-    base = read_table(spark, root, "search_docs").select(*load.DOCUMENT_COLUMNS)
+    base = _base(spark, root, "search_docs", DOCUMENTS)
     docs = _with_units(base, wh, ("search_appended", "load"), ("search_repairs", "run"))
     pruned = tables.read_units(spark, f"{wh}/search_pruned", "run") if wh else None
     return docs if pruned is None else docs.join(pruned.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
-def landing_files(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+def landing_files(spark: SparkSession, root: str | None, wh: str | None = None) -> DataFrame:
     """Every file ever landed, archived ones included: (file_name, modified_at, body)."""
-    base = read_table(spark, root, "landing_files").select("file_name", "modified_at", "body")
+    base = _base(spark, root, "landing_files", FILES)
     return _with_units(base, wh, ("landing", "load"))
 
 
@@ -58,7 +67,7 @@ def landing_index(spark: SparkSession, root: str, wh: str | None = None) -> Data
     return records.unionByName(landed_records(spark, loads, f"{wh}/landing_index")) if loads else records
 
 
-def live_landing(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+def live_landing(spark: SparkSession, root: str | None, wh: str | None = None) -> DataFrame:
     """Landed files that are not archived yet, with ``body_sha``, the digest of their body."""
     files = landing_files(spark, root, wh).withColumn("body_sha", F.sha2("body", 256))
     archived = tables.read_units(spark, f"{wh}/landing_archive", "run") if wh else None
