@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsriver.functions import dates, text
 from newsriver.operators import collect as co
+from newsriver.operators.fetch import Fetch, fetch_pages
 from newsriver.operators.sequence import number_rows, with_previous
 from newsriver.session import read_table, warehouse
 from newsriver.sinks import tables
@@ -96,6 +97,38 @@ def fetched_contents(spark: SparkSession, root: str) -> DataFrame:
     return co.fetched_contents(read_table(spark, root, "page_fetches"))
 
 
+def crawl_links(spark: SparkSession, links: DataFrame, fetch: Fetch, wh: str, pause: float = 1.0, context: str | None = None) -> DataFrame:
+    """Fetch the pages of links that no earlier run has requested; returns what this run did.
+
+    (link, attempts, http_status, failed, error, content) is stored for every link, failed ones included.
+    """
+    before = tables.read_units(spark, f"{wh}/crawled", "run")
+    if before is not None:
+        links = links.join(before.select("link"), "link", "left_anti")
+    pages = fetch_pages(links, fetch, pause, context=context).withColumn("content", F.coalesce(extract_body(F.col("html"))["body"], F.lit("")))
+    return tables.commit_once(pages.drop("html"), tables.next_unit(spark, f"{wh}/crawled"))
+
+
+def crawl_new_links(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
+    """Crawl every link that the feeds newly list, with the recorded fetches as the web.
+
+    The n-th request for a link gets its n-th recorded answer, and none once they are used up.
+    """
+    answers = (read_table(spark, root, "page_fetches").groupBy("url")
+               .agg(F.slice(F.array_sort(F.collect_list(F.struct("fetched_at", "fetch_id"))), 1, 3).alias("first")))
+    places = answers.select("url", F.posexplode("first").alias("n", "f")).select("url", "n", F.col("f.fetch_id").alias("fetch_id"))
+    pages = read_table(spark, root, "page_fetches").select("fetch_id", "http_status", "html").join(places, "fetch_id")
+    recorded = pages.groupBy(F.col("url").alias("link")).agg(F.array_sort(F.collect_list(F.struct("n", "http_status", "html"))).alias("recorded"))
+    links = co.first_sightings(_entries(spark, root)).select("link").join(recorded, "link", "left")
+
+    def replay(link: str, attempt: int, recorded: list[dict] | None) -> tuple[int | None, str | None] | None:
+        given = (recorded or [])[attempt - 1 : attempt]
+        return (given[0]["http_status"], given[0]["html"]) if given else None
+
+    crawled = crawl_links(spark, links, replay, warehouse(spark, wh), pause=0, context="recorded")
+    return crawled.select("link", "attempts", "http_status", "failed", "content")
+
+
 def new_messages(firsts: DataFrame, contents: DataFrame) -> DataFrame:
     """Messages for first-sighted links, with the crawled body ("" when never fetched)."""
     c = contents.select(F.col("url").alias("link"), F.col("content"))

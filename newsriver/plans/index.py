@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from newsriver.operators.load import DOCUMENT_COLUMNS
 from newsriver.plans import stores
 from newsriver.session import checkpoint_root, read_table, warehouse
 from newsriver.sinks import tables
+from newsriver.sinks.bulk import Send, sent
+from newsriver.sources.landing import decode_files
+
+LOG = logging.getLogger(__name__)
+
 
 def orphan_search_docs(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose article is gone from the store, or that carry no id."""
@@ -42,18 +49,50 @@ def missing_search_docs(spark: SparkSession, root: str, wh: str | None = None) -
     return gone.select("id", "url", "title", "write_date")
 
 
+def rebuilt_documents(articles: DataFrame) -> DataFrame:
+    """The fields of stored articles' documents, made anew from the stored rows."""
+    return articles.select("id", "title", "writer", store.stored_write_date_text(F.col("write_date")).alias("write_date"),
+                           "category", "content", "url", "keywords", "embedding")
+
+
 def repair_search_index(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """Add a document, rebuilt from the stored row, for every article that has none."""
     wh = warehouse(spark, wh)
     unit = tables.next_unit(spark, f"{wh}/search_repairs")
     docs = stores.search_index(spark, root, wh)
-    gone = store.missing(stores.articles(spark, root, wh), docs)
-    rebuilt = gone.select("id", "title", "writer",
-                          store.stored_write_date_text(F.col("write_date")).alias("write_date"),
-                          "category", "content", "url", "keywords", "embedding")
+    rebuilt = rebuilt_documents(store.missing(stores.articles(spark, root, wh), docs))
     return tables.commit_once(store.with_new_doc_ids(rebuilt, docs, salt=unit.rpartition("/")[2]).select(*DOCUMENT_COLUMNS), unit)
 
 
+def mirror_search_index(spark: SparkSession, root: str, allow_empty_store: bool = False, wh: str | None = None,
+                        send: Send | None = None) -> DataFrame:
+    """Bring the index into agreement with the article store; returns the changes (action, doc_id, id).
+
+    Each article keeps its document with the smallest ``doc_id``, updated if a field differs, or gets
+    one; all other documents go. ``send`` writes changes to an index elsewhere, in bulk. Those that it
+    reports as failed are logged with their error, stay as they were in the view of the index, and so
+    are made again by the next run. New documents get the same ``doc_id`` each time, so a change that
+    had arrived after all does no harm. An empty store is refused unless ``allow_empty_store``.
+    """
+    wh = warehouse(spark, wh)
+    checkpoint_root(spark)
+    docs, articles = stores.search_index(spark, root, wh), stores.articles(spark, root, wh)
+    if articles.isEmpty() and not allow_empty_store:
+        raise RuntimeError("the article store is empty; refusing to delete the whole index")
+    first = docs.join(articles.select("id"), "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    gone = docs.select("doc_id", "id").join(first, "doc_id", "left_anti")
+    drifted = store.drift(docs.join(first.select("doc_id"), "doc_id", "left_semi"), articles).select("doc_id", "id")
+    added = store.with_new_doc_ids(store.missing(articles, docs).select("id", "url"), docs, salt="mirror").select("doc_id", "id")
+    written = drifted.withColumn("action", F.lit("update")).unionByName(added.withColumn("action", F.lit("add")))
+    changes = written.join(rebuilt_documents(articles), "id").unionByName(gone.withColumn("action", F.lit("delete")), allowMissingColumns=True)
+    unit = tables.next_unit(spark, f"{wh}/search_mirror")
+    done = tables.commit_once(sent(changes.select("action", *DOCUMENT_COLUMNS), send), unit)
+    failed = done.filter("error is not null").groupBy("action").agg(F.count("*").alias("n"), F.first("error").alias("error")).collect()
+    for row in failed:
+        LOG.warning("%d changes of kind %s failed, as with %s", row.n, row.action, row.error)
+    return done.select("action", F.when(F.col("action") != "add", F.col("doc_id")).alias("doc_id"), "id")
+
+
 def duplicate_search_docs(spark: SparkSession, root: str) -> DataFrame:
     """Article ids indexed by more than one document."""
     return store.duplicates(read_table(spark, root, "search_docs"))
@@ -66,12 +105,11 @@ def search_doc_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def store_consistency_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per agreement metric between store, index and landing zone."""
-    from newsriver.sources.landing import scan_landing
-
+    checkpoint_root(spark)
     articles = read_table(spark, root, "news_article").select("id", "url")
     docs = read_table(spark, root, "search_docs").select("doc_id", "id")
-    landed = (scan_landing(read_table(spark, root, "landing_files"))
-              .filter(F.col("parse_ok") & F.col("link").isNotNull()).select(F.col("link").alias("url")).distinct())
+    landed = (decode_files(read_table(spark, root, "landing_files"), embedding=False)
+              .filter(F.col("parse_ok") & F.col("link").isNotNull()).select(F.col("link").alias("url")).distinct().checkpoint())
 
     def metric(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")

@@ -43,9 +43,14 @@ def articles(spark: SparkSession, root: str | None, wh: str | None = None, exclu
 
 
 def search_index(spark: SparkSession, root: str | None, wh: str | None = None) -> DataFrame:
-    """The search index, with documents of loads and repairs and without pruned ones."""
+    """The search index, with documents of loads and repairs, mirrored changes, and without pruned ones."""
     base = _base(spark, root, "search_docs", DOCUMENTS)
     docs = _with_units(base, wh, ("search_appended", "load"), ("search_repairs", "run"))
+    changes = tables.read_units(spark, f"{wh}/search_mirror", "run") if wh else None
+    if changes is not None:
+        latest = changes.filter("error is null").groupBy("doc_id").agg(F.max_by(F.struct("action", *[c for c in docs.columns if c != "doc_id"]), "run").alias("c"))
+        docs = docs.join(latest, "doc_id", "left_anti").select(docs.columns).unionByName(
+            latest.select("doc_id", "c.*").filter("action != 'delete'").select(docs.columns))
     pruned = tables.read_units(spark, f"{wh}/search_pruned", "run") if wh else None
     return docs if pruned is None else docs.join(pruned.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
