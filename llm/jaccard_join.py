@@ -252,18 +252,22 @@ def _family_links(members: DataFrame, percent: int) -> DataFrame:
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     test = F.udf(lambda a, b: linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent), "boolean", useArrow=True)
-    centre = members.filter("id = central").select("family", F.col("grams").alias("centre"))
-    members = members.join(centre, "family").withColumn("settled", test("grams", "centre")).drop("centre").checkpoint()
     groups = F.ceil(F.col("members") / GROUP_MEMBERS).cast("int")
+    part = F.pmod(F.xxhash64("id"), groups).cast("int")  # a family is dealt over as many parts as it has groups
+    parts = F.explode(F.sequence(F.lit(0), groups - 1)).alias("part")
+    centre = members.filter("id = central").select("family", parts, F.col("grams").alias("centre"))
+    members = (members.withColumn("part", part).join(centre, ["family", "part"]).withColumn("settled", test("grams", "centre"))
+               .drop("centre").checkpoint())
     blocks = F.ceil(F.col("loose") / GROUP_QUERIES).cast("int")
-    open_families = members.filter("not settled").groupBy("family").agg(F.count("*").alias("loose"))
-    rows = members.join(open_families, "family").withColumn("spread", F.abs(F.xxhash64("id")))
+    open_families = members.filter("not settled").groupBy("family", "members").agg(F.count("*").alias("loose")).select("family", "loose", parts)
+    rows = members.join(open_families, ["family", "part"]).withColumn("spread", F.abs(F.xxhash64("id")))
     matrix = rows.select("family", (F.col("spread") % groups).cast("int").alias("group"),
                          F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "id", "settled", "grams", F.lit(False).alias("query"))
     queries = rows.filter("not settled").select(
         "family", F.explode(F.sequence(F.lit(0), groups - 1)).alias("group"),
         (F.col("spread") % blocks).cast("int").alias("block"), "id", "settled", "grams", F.lit(True).alias("query"))
-    opened = matrix.unionByName(queries).groupBy("family", "group", "block").applyInPandas(open_group, "src long, dst long")
+    cell = ["family", "group", "block"]
+    opened = matrix.unionByName(queries).repartition(*cell).groupBy(*cell).applyInPandas(open_group, "src long, dst long")
     return members.filter("settled and id != central").select(F.col("id").alias("src"), F.col("central").alias("dst")).unionByName(opened)
 
 
