@@ -8,7 +8,6 @@ only bit operations on the stored ledger and no second look at the texts.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +49,10 @@ class Policy:
         return F.col(failures).bitwiseAND(F.lit(self.mask)) == 0
 
 
-def policy_fails(policy: Policy) -> Column:
-    """The same verdict straight from the measures, where no ledger is stored."""
-    order = rules()
-    return reduce(Column.__or__, [order[name] for name in policy.rules])
+def failure_bits() -> Column:
+    """A number with bit k set if the measures fail rule k."""
+    bits = [F.when(failed, F.lit(1 << k)).otherwise(F.lit(0)) for k, failed in enumerate(rules().values())]
+    return sum(bits[1:], bits[0]).cast("long")
 
 
 def base_policy() -> Policy:
@@ -96,17 +95,16 @@ def ledger(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFram
     ship_package(docs.sparkSession, "llm")
     judge = F.arrow_udf(measure, ", ".join(f"{name} long" for name in MEASURES)).asNondeterministic()  # once per text
     measured = docs.select(F.col(key).alias("key"), judge(F.col(text).cast("string")).alias("m")).select("key", "m.*")
-    bits = [F.when(failed, F.lit(1 << k)).otherwise(F.lit(0)) for k, failed in enumerate(rules().values())]
-    return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long")).withColumnRenamed("key", key)
+    return measured.withColumn("failures", failure_bits()).withColumnRenamed("key", key)
 
 
 def filter_documents(docs: DataFrame, policy: Policy, text: str = "text") -> DataFrame:
-    """The rows whose text the policy keeps, all columns as they were."""
+    """The rows whose text the policy keeps by its failure bits, all columns as they were."""
     ship_package(docs.sparkSession, "llm")
     judge = F.arrow_udf(measure, ", ".join(f"{name} long" for name in MEASURES)).asNondeterministic()
     row = F.struct(*docs.columns).alias("row")
     return (docs.select(row, judge(F.col(text).cast("string")).alias("m")).select("row", "m.*")
-            .filter(~policy_fails(policy)).select("row.*"))
+            .select("row", failure_bits().alias("failures")).filter(policy.keeps()).select("row.*"))
 
 
 def ablation(judged: DataFrame, policy: Policy) -> DataFrame:
