@@ -25,7 +25,6 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, Normalizer, RegexT
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from newsriver import vocab
 from newsriver.functions import text

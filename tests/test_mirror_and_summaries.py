@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from newsriver.operators import store
 from newsriver.plans import index, report, stores, summaries
