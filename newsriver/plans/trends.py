@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver import vocab
@@ -83,9 +83,8 @@ def keyword_reply_drift(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("spaced") | F.col("empty")).alias("affected")).withColumn("share", F.col("affected") / F.col("lists"))
 
 
-def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Landed records the article store would reject, with every reason."""
-    s = scan_landing(read_table(spark, root, "landing_files")).filter(F.col("parse_ok"))
+def store_reasons() -> Column:
+    """Every reason for which the article store would reject a decoded landing record; none if it is accepted."""
     L = F.char_length
     checks = [
         ("title_missing", F.col("title").isNull()),
@@ -101,6 +100,11 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
         ("embedding_width", ~(F.coalesce(F.col("embedding_width") == vocab.EMBEDDING_DIM, F.lit(False))
                               & F.coalesce(F.col("embedding_numeric"), F.lit(False)))),
     ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
-    return s.select("file_name", "modified_at", "link", reasons.alias("reasons")) \
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Landed records the article store would reject, with every reason."""
+    s = scan_landing(read_table(spark, root, "landing_files")).filter(F.col("parse_ok"))
+    return s.select("file_name", "modified_at", "link", store_reasons().alias("reasons")) \
         .withColumn("accepted", F.size("reasons") == 0)
