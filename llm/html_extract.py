@@ -42,6 +42,13 @@ ASIDE_WORDS = {
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "recommended", "related",
     "replies", "respond", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar",
     "topbar", "widget"}
+#: Of these, the ones that also occur in names of an article's own parts, as in "related-work" or "social-history" ...
+OPEN_WORDS = {"disclaimer", "discussion", "form", "notice", "recommended", "related", "share", "sharing", "social"}
+#: ... unless nothing but words like these stands beside them, as in "related-posts" or "social-icons".
+LAYOUT_WORDS = {
+    "area", "articles", "bar", "block", "box", "button", "buttons", "container", "group", "icon", "icons", "inner", "items", "left",
+    "link", "links", "list", "media", "news", "outer", "panel", "posts", "products", "reading", "right", "section", "stories", "topics",
+    "videos", "wrap", "wrapper"}
 MAIN_TAGS, MAIN_ROLES = {"article", "main"}, {"main", "article"}
 MAIN_WORDS = {"article", "articlebody", "body", "content", "entry", "main", "post", "story", "text"}
 #: Even with evidence in their names, these hold the page rather than a part of it.
@@ -51,10 +58,11 @@ TOKEN = re.compile(
     r"""|<(?P<start>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(?P<start_>[a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)|<[^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
-#: What a mark of boilerplate says: nothing, little (it is on a distant wrapper, which may hold the whole page), or
-#: much: on the parent, on the element itself, or on one that never holds an article.
-CLEAR, DISTANT, PARENT, MARKED, FIRM = range(5)
-#: Prices: of a cut against clear evidence, for standing in the article, for a distant mark, and of each smoothness edge.
+#: What a mark of boilerplate says: nothing, little (its name may mean a part of the article, or it is on a distant
+#: wrapper, which may hold the whole page), or much: on the parent, on the element itself, or on one that never holds
+#: an article.
+CLEAR, HINTED, DISTANT, PARENT, MARKED, FIRM = range(6)
+#: Prices: of a cut against clear evidence, for standing in the article, for a weak mark, and of each smoothness edge.
 CERTAIN, ARTICLE, DOUBT, SMOOTH = 1000, 12, 3, 3
 
 
@@ -77,16 +85,26 @@ class Block:
     linked: int = 0
 
 
+def name_mark(words: set[str], title: bool) -> int:
+    """How the words of one class or id mark boilerplate; ``title`` elements may be called headers."""
+    aside = words & ASIDE_WORDS
+    if title or words & {"article", "entry", "post", "story"}:
+        aside -= {"header"}
+    if not aside:
+        return CLEAR
+    return HINTED if aside <= OPEN_WORDS and words - aside - LAYOUT_WORDS - MAIN_WORDS else MARKED
+
+
 @lru_cache(maxsize=4096)
-def named_evidence(attrs: str) -> tuple[int, bool]:
+def named_evidence(attrs: str, title: bool = False) -> tuple[int, bool]:
     """How a tag's attributes mark boilerplate, and whether they mark the article."""
     named = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attrs)}
     names = [NAME_PARTS.findall(n) for n in f"{named.get('class', '')} {named.get('id', '')}".split()]
-    words = {w.lower() for parts in names if parts and parts[0] not in {"has", "with", "no", "without"} for w in parts}
+    names = [{w.lower() for w in parts} for parts in names if parts and parts[0] not in {"has", "with", "no", "without"}]
     role = named.get("role", "").lower()
     hidden = "hidden" in named or re.search(r"display\s*:\s*none", named.get("style", "")) is not None
-    aside = FIRM if hidden or role in ASIDE_ROLES - {"form"} else MARKED if role == "form" or words & ASIDE_WORDS else CLEAR
-    return aside, role in MAIN_ROLES or bool(words & MAIN_WORDS)
+    marks = [MARKED if role == "form" else CLEAR, *(name_mark(words, title) for words in names)]
+    return FIRM if hidden or role in ASIDE_ROLES - {"form"} else max(marks), role in MAIN_ROLES or any(words & MAIN_WORDS for words in names)
 
 
 class PageReader:
@@ -125,12 +143,12 @@ class PageReader:
         outer, main = self.open[-1], tag in MAIN_TAGS
         aside = MARKED if tag in {"form", "fieldset"} else FIRM if tag in ASIDE_TAGS else CLEAR
         if attrs:
-            named_aside, named_main = named_evidence(attrs)
+            named_aside, named_main = named_evidence(attrs, tag in HEADINGS or tag == "header" and outer.main)
             aside = max(aside, named_aside if tag not in NEUTRAL else CLEAR)
             main |= named_main and tag != "body"
         if tag == "header" and not outer.main:
             aside = FIRM
-        passed = outer.aside if outer.aside in {CLEAR, FIRM} else DISTANT if tag in MAIN_TAGS else max(outer.aside - 1, DISTANT)
+        passed = outer.aside if outer.aside in {CLEAR, HINTED, FIRM} else DISTANT if tag in MAIN_TAGS else max(outer.aside - 1, DISTANT)
         silent = tag != "body" and (outer.silent or tag in SILENT - {"head"})
         self.open.append(Element(tag, max(passed, aside), outer.main or main, silent))
 
@@ -150,7 +168,7 @@ class PageReader:
             if data.isspace():
                 return
             own = self.open[-1]
-            holder = self.open[-2] if own.tag in {"p", "li", *HEADINGS} and len(self.open) > 1 else own
+            holder = self.open[-2] if own.tag in {"p", "li", *HEADINGS} and own.last < 0 and len(self.open) > 1 else own
             self.current = Block(own.aside, own.main, holder.last, own.tag in HEADINGS)
             holder.last = len(self.blocks)
             self.blocks.append(self.current)
@@ -163,44 +181,59 @@ def price(block: Block, text: str, has_main: bool) -> int:
     if block.aside > DISTANT:
         return -CERTAIN
     share = min(block.linked / len(text), 1.0)
-    own = min(len(text.split()), 40) // 4 + 2 * text.endswith((".", "!", "?", "…", "。", '"', "”")) - round(14 * share)
-    if block.aside:
-        own -= DOUBT
-    if block.main and not (block.aside and has_main):
-        return ARTICLE + own
+    own = min(len(text.split()), 40) // 4 + 2 * text.endswith((".", "!", "?", "…", "。", '"', "”"))
+    if block.main and not block.aside:
+        return ARTICLE + own - round(8 * share)  # articles have lists of links, too
+    own -= round(14 * share) + (DOUBT if block.aside else 0)
+    if block.main and (block.aside == HINTED or not has_main):
+        return own + (DOUBT if block.aside == HINTED else ARTICLE)
     return own - (ARTICLE if has_main else 2 - 4 * block.heading)
 
 
 def cut(prices: list[int], ties: list[tuple[int, int]]) -> list[bool]:
-    """Which nodes stay on the content side of the minimum cut, by augmenting shortest paths."""
+    """Which nodes stay on the content side of the minimum cut.
+
+    Flow is pushed in phases, each along all shortest paths that have room. Ties are short and
+    narrow, so paths are too: a few phases do, and each takes time in proportion to the page.
+    """
     edges: list[dict[int, int]] = [{} for _ in prices]
     for a, b in ties:
         edges[a][b] = edges[a].get(b, 0) + SMOOTH
         edges[b][a] = edges[b].get(a, 0) + SMOOTH
     left = list(prices)  # what each node can still take from the source, or still give to the sink
     while True:
-        came = {n: n for n, p in enumerate(left) if p > 0}
-        queue, end = deque(came), None
-        while queue and end is None:
+        depth = {n: 0 for n, p in enumerate(left) if p > 0}
+        queue, reached = deque(depth), False
+        while queue:
             a = queue.popleft()
             for b, room in edges[a].items():
-                if room and b not in came:
-                    came[b] = a
-                    if left[b] < 0:
-                        end = b
-                        break
+                if room and b not in depth:
+                    depth[b] = depth[a] + 1
+                    reached |= left[b] < 0
                     queue.append(b)
-        if end is None:
-            return [n in came for n in range(len(prices))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min([left[path[-1]], -left[end], *(edges[a][b] for b, a in zip(path, path[1:]))])
-        left[path[-1]] -= flow
-        left[end] += flow
-        for b, a in zip(path, path[1:]):
-            edges[a][b] -= flow
-            edges[b][a] += flow
+        if not reached:
+            return [n in depth for n in range(len(prices))]
+        ahead = {a: [b for b in edges[a] if depth.get(b) == d + 1] for a, d in depth.items()}
+        for source in [n for n, d in depth.items() if d == 0]:
+            path = [source]
+            while path and left[source] > 0:
+                a = path[-1]
+                if left[a] < 0:
+                    flow = min(left[source], -left[a], *(edges[x][y] for x, y in zip(path, path[1:])))
+                    left[source] -= flow
+                    left[a] += flow
+                    for x, y in zip(path, path[1:]):
+                        edges[x][y] -= flow
+                        edges[y][x] += flow
+                    path = [source]
+                elif ahead[a] and edges[a][ahead[a][-1]]:
+                    path.append(ahead[a][-1])
+                elif ahead[a]:
+                    ahead[a].pop()
+                else:
+                    path.pop()
+                    if path:
+                        ahead[path[-1]].pop()
 
 
 def main_text(html: str | None) -> str:
