@@ -7,6 +7,8 @@ hash, and neighbouring windows mostly share theirs. Equal windows have equal anc
 1. anchors are counted, and windows whose anchor occurs once are done with: most of a corpus;
 2. the other runs meet by anchor, in order of position, and their windows are compared;
 3. an anchor that occurs more often than ``Windows.hot`` is split: its windows meet by their own hash instead.
+   A window repeated within a slice of texts is settled there, so that of a passage which a third of all texts
+   share, each slice sends only its first text's to the meeting. There, the first window decides on the others.
 
 Bytes and words count as equal by 64-bit hashes. No step holds more runs of one anchor than
 ``Windows.hot``, and none needs the corpus, or a list of its documents, in one place.
@@ -19,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,6 +133,15 @@ def _gathered(hashes: np.ndarray, at: np.ndarray, run: np.ndarray, width: int) -
     return hashes[begin], at[begin], at[np.append(begin[1:], len(at))[: len(begin)] - 1], run[begin]
 
 
+def _known(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which windows a text with a smaller id has, too, as far as these rows tell."""
+    order = np.lexsort((ids, hashes))
+    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    known = np.zeros(len(ids), bool)
+    known[order] = ids[order] > ids[order[new]][np.cumsum(new) - 1]
+    return known
+
+
 def _chosen(runs: Runs, lists: pa.Array) -> np.ndarray:
     """Which runs have an anchor that their text's list names."""
     lists = lists.slice(runs.texts.first, len(runs.texts))
@@ -224,10 +236,13 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
                 single, of, _ = _ranges(runs.at[hot], runs.size[hot])
                 own, single, last, of = _gathered(runs.sums(single, single + windows.width), single, of, windows.width)
                 last = pa.array(last - runs.first[runs.owner[hot][of]])
+                text = ids[runs.texts.first + runs.owner[hot][of]]
+                known = _known(own, text)
+                settled = pa.array(np.where(known, b"", None), pa.binary())
                 for key, at, last, owner, packed in (
                         (runs.anchor[cold], runs.at[cold], pa.nulls(int(cold.sum()), pa.int64()), runs.owner[cold],
                          windows.pack(runs, runs.at[cold], runs.size[cold])),
-                        (own, single, last, runs.owner[hot][of], pa.nulls(len(single), pa.binary()))):
+                        (np.where(known, mix(text), own), single, last, runs.owner[hot][of], settled)):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key.view(np.int64)), pa.array(ids[runs.texts.first + owner]), pa.array(at - runs.first[owner]),
                          last, packed], ["key", "id", "start", "last", "windows"])
@@ -235,6 +250,10 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # runs of the last key, which the next batch may continue
         for batch in batches:
+            settled = pc.fill_null(pc.equal(pc.binary_length(batch.column("windows")), 0), False)
+            known, batch = batch.filter(settled), batch.filter(pc.invert(settled))
+            yield pa.RecordBatch.from_arrays([known.column("id"), known.column("start"), pc.add(known.column("last"), windows.width)],
+                                             ["id", "start", "end"])
             keys = batch.column("key").to_numpy()
             if not len(keys):
                 continue
@@ -243,6 +262,9 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
                 yield _spans(pa.Table.from_batches([*held, batch.slice(0, last)]), windows)
                 held = []
             held.append(batch.slice(last))
+            if not batch.column("windows")[-1].is_valid:  # the first of these windows decides on all others
+                yield _spans(pa.Table.from_batches(held), windows)
+                held = [held[0].slice(0, 1)]
         if held:
             yield _spans(pa.Table.from_batches(held), windows)
 
