@@ -1,4 +1,5 @@
-"""Recover articles that the store lacks: from the feeds, after failed embeddings, or all of them from the landing zone."""
+"""Recover what the store lacks: articles that only the feeds have, those with failed embeddings, bodies that were
+crawled late, or the whole store from the landing zone."""
 
 from __future__ import annotations
 
@@ -6,16 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsriver.functions import dates
+from newsriver.functions.text import ustrip
 from newsriver.operators import enrich as en
 from newsriver.operators import load, store
+from newsriver.operators import messages as msg
 from newsriver.operators.sequence import number_rows
 from newsriver.plans import collect, stores
 from newsriver.plans.enrich import Enricher, fitted_embedder
 from newsriver.plans.index import rebuilt_documents
 from newsriver.plans.ingest import Loader
 from newsriver.plans.trends import store_reasons
-from newsriver.session import read_table, warehouse
+from newsriver.session import checkpoint_root, read_table, warehouse
 from newsriver.sinks import tables
+from newsriver.sinks.bulk import Send, sent
 from newsriver.sources.jsontext import decode_landing
 
 
@@ -73,6 +77,39 @@ def recover_rejected_articles(spark: SparkSession, root: str, wh: str | None = N
     return stored.select(*load.ARTICLE_COLUMNS)
 
 
+def late_bodies(spark: SparkSession, root: str, articles: DataFrame) -> DataFrame:
+    """(id, body): crawled bodies of articles that hold only the summary of a message sent without one."""
+    messages = msg.parse(read_table(spark, root, "news_messages")).filter("parse_ok and coalesce(content, '') = ''")
+    summaries = messages.select(F.col("link").alias("url"), F.col("summary").alias("content")).distinct()
+    crawled = collect.fetched_contents(spark, root).select("url", F.col("content").alias("body")).filter(ustrip(F.col("body")) != "")
+    short = articles.select("id", "url", "content").join(summaries, ["url", "content"], "left_semi")
+    return short.join(crawled, "url").filter("body != content").select("id", "body")
+
+
+def backfill_article_bodies(spark: SparkSession, root: str, wh: str | None = None, enricher: Enricher | None = None,
+                            send: Send | None = None) -> DataFrame:
+    """Give articles that hold only their feed summary the body that a crawl has since delivered; returns (id, url, content).
+
+    Category, keywords and embedding are made anew from the body; where a model fails, the old value stays.
+    Documents are rewritten before the store, so a run that was stopped in between is made up for by the next.
+    ``send`` writes them to an index elsewhere, too; an article whose document it reports as failed waits for the next run.
+    """
+    wh = warehouse(spark, wh)
+    checkpoint_root(spark)
+    before = stores.articles(spark, root, wh)
+    old = before.select("id", "url", "title", "writer", "write_date", *[F.col(c).alias(f"old_{c}") for c in ("category", "keywords", "embedding")])
+    found = old.join(late_bodies(spark, root, before), "id").withColumnRenamed("body", "content")
+    inputs = found.withColumn("msg_offset", F.col("id")).withColumn("model_input", en.truncate(F.col("content"))["model_input"]).checkpoint()
+    rows = (enricher or Enricher(spark, root, wh)).apply(inputs)
+    kept = [F.when(F.col(f"{c}_failed"), F.col(f"old_{c}")).otherwise(F.col(c)).alias(c) for c in ("category", "keywords", "embedding")]
+    repaired = rows.select("id", "url", "title", "writer", "write_date", "content", *kept).checkpoint()
+    docs = stores.search_index(spark, root, wh).select("doc_id", "id").join(rebuilt_documents(repaired), "id")
+    changes = docs.select(F.lit("update").alias("action"), *load.DOCUMENT_COLUMNS)
+    written = tables.commit_once(sent(changes, send), tables.next_unit(spark, f"{wh}/search_mirror"))
+    stored = repaired.join(written.filter("error is not null").select("id"), "id", "left_anti").select(*load.ARTICLE_COLUMNS)
+    return tables.commit_once(stored, tables.next_unit(spark, f"{wh}/store_updates")).select("id", "url", "content")
+
+
 def restore_article_store(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """Rebuild the article store from the landing zone, with the ids by which the search index knows the articles.
 

@@ -37,9 +37,14 @@ def _with_units(base: DataFrame, wh: str | None, *units: tuple[str, str], exclud
 
 
 def articles(spark: SparkSession, root: str | None, wh: str | None = None, exclude: str | None = None) -> DataFrame:
-    """The article store; ``exclude`` leaves one load out."""
+    """The article store, with updated rows in place of the old ones; ``exclude`` leaves one load out."""
     base = _base(spark, root, "news_article", ARTICLES)
-    return _with_units(base, wh, ("store", "load"), exclude=exclude)
+    rows = _with_units(base, wh, ("store", "load"), exclude=exclude)
+    changed = tables.read_units(spark, f"{wh}/store_updates", "run") if wh else None
+    if changed is None:
+        return rows
+    latest = changed.groupBy("id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "id"]), "run").alias("c")).select("id", "c.*")
+    return rows.join(latest, "id", "left_anti").select(rows.columns).unionByName(latest)
 
 
 def search_index(spark: SparkSession, root: str | None, wh: str | None = None) -> DataFrame:

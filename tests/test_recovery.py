@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from newsriver import vocab
-from newsriver.plans import collect, recovery, report, stores, trends
+from newsriver.plans import collect, recovery, report, stores, topic, trends
 from newsriver.plans.enrich import Enricher
 from newsriver.sources.jsontext import strict_loads
 
@@ -77,3 +77,34 @@ def test_load_missed_articles(spark, odd_root, tmp_path):
     rows = recovery.load_missed_articles(spark, odd_root, str(tmp_path), models).orderBy("id").collect()
     assert [(r.url, r.title, r.writer, r.content) for r in rows] == want and rows[0].id > max(store.values())
     assert recovery.load_missed_articles(spark, odd_root, str(tmp_path), models).isEmpty()
+
+
+def test_backfill_article_bodies(spark, root, tmp_path):
+    def models(word):
+        return Enricher(spark, root, category=lambda texts: ["경제"] * len(texts), keywords=lambda texts: [[word]] * len(texts),
+                        embedding=lambda texts: [None] * len(texts))
+
+    wh, before = str(tmp_path), {r.id: r for r in spark.read.parquet(f"{root}/news_article.parquet").collect()}
+    summaries = {(m.link, m.summary) for m in topic.parse_messages(spark, root).collect() if m.parse_ok and not m.content}
+    bodies = {r.url: r.content for r in collect.fetched_contents(spark, root).collect()}
+    want = {i: bodies[a.url] for i, a in before.items()
+            if (a.url, a.content) in summaries and bodies.get(a.url, "").strip() and bodies[a.url] != a.content}
+
+    def refuse(changes):
+        return ["busy"] * len(changes)
+
+    indexed = {d.id for d in stores.search_index(spark, root).select("id").collect()}
+    first = recovery.backfill_article_bodies(spark, root, wh, models("a"), refuse).collect()
+    assert {r.id for r in first} == want.keys() - indexed
+    second = recovery.backfill_article_bodies(spark, root, wh, models("b")).collect()
+    assert {r.id: r.content for r in first + second} == want and len(first + second) == len(want)
+    assert recovery.backfill_article_bodies(spark, root, wh, models("c")).isEmpty()
+    after = {r.id: r for r in stores.articles(spark, root, wh).collect()}
+    assert after.keys() == before.keys()
+    for i, a in after.items():
+        old = before[i]
+        assert (a.url, a.title, a.writer, a.write_date, a.embedding) == (old.url, old.title, old.writer, old.write_date, old.embedding)
+        assert (a.content, a.category) == ((want[i], "경제") if i in want else (old.content, old.category))
+    docs = [d for d in stores.search_index(spark, root, wh).select("id", "content", "keywords").collect() if d.id in want.keys() & indexed]
+    assert all((d.content, d.keywords) == (want[d.id], ["b"]) for d in docs)
+    assert want or root.endswith("odd")
