@@ -1,22 +1,30 @@
 """Nearest neighbours by cosine similarity, computed in tiles.
 
-Rows are grouped by a key (one key for the exact search, a coarse cluster for
-the approximate one) and each key's query and data rows are cut into blocks of
-at most ``block`` rows. A task multiplies one query block by one data block with
-numpy and emits only the best ``k`` candidates per query row, so no pair list
-is ever materialised and no task holds more than two blocks, however large or
-skewed a key is. A final per-row top-k merges the tiles.
+Rows are grouped by a key (one key for the exact search, a category, or a coarse
+cluster for the approximate one) and cut into blocks of about ``block`` rows. A task
+multiplies one block by another with numpy and emits only the best ``k`` candidates
+per row, so no pair list is ever materialised and no task holds more than two blocks,
+however large or skewed a key is. A final per-row top-k merges the tiles.
+
+When every row is compared with all others of its key, each block is stored once and
+read by the tasks that need it: vectors are shuffled once, however many tiles there are.
 """
 
 from __future__ import annotations
 
+import io
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsriver.operators.ranking import top_k
+from newsriver.session import checkpoint_root, ship_package
 
 PAIR_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("other_id", T.LongType()),
                             T.StructField("similarity", T.DoubleType())])
@@ -34,9 +42,12 @@ def best_pairs(q_ids, q_vecs, d_ids, d_vecs, k: int, digits: int | None = None):
     never the row itself. With ``digits``, similarities are rounded before they are ranked."""
     if len(q_ids) == 0 or len(d_ids) == 0:
         return [], [], []
-    q, d = _unit(q_vecs), _unit(d_vecs)
-    sims = q @ d.T if digits is None else np.round(q @ d.T, digits)
-    d_ids = np.asarray(d_ids, dtype=np.int64)
+    sims = _unit(q_vecs) @ _unit(d_vecs).T
+    return _best(sims if digits is None else np.round(sims, digits), q_ids, np.asarray(d_ids, dtype=np.int64), k)
+
+
+def _best(sims: np.ndarray, q_ids, d_ids: np.ndarray, k: int) -> tuple[list, list, list]:
+    """The same from a matrix of similarities."""
     out_i, out_o, out_s = [], [], []
     for row, qid in enumerate(q_ids):
         s = sims[row].copy()
@@ -83,6 +94,60 @@ def tiled_pairs(queries: DataFrame, data: DataFrame, k: int, block: int = 1024,
             .applyInPandas(tile, PAIR_SCHEMA))
 
 
+def _pack(rows: pd.DataFrame) -> pd.DataFrame:
+    """A block's rows as one row: its key, ids and matrix of vectors."""
+    packed = {}
+    for name, values in (("ids", rows["id"].to_numpy(np.int64)), ("vecs", np.stack(rows["vec"].tolist()))):
+        np.save(file := io.BytesIO(), values, allow_pickle=False)
+        packed[name] = [file.getvalue()]
+    return pd.DataFrame({"key": rows["key"].iloc[:1].tolist(), **packed})
+
+
+def _unpack(value: pa.Scalar) -> np.ndarray:
+    return np.load(io.BytesIO(value.as_buffer()), allow_pickle=False)
+
+
+def mutual_pairs(rows: DataFrame, k: int, block: int = 1024, digits: int | None = None, stored: int = 16384) -> DataFrame:
+    """(id, other_id, similarity) candidates from comparing all rows (key, id, vec) of each key with each other.
+
+    Each two blocks are multiplied once, for the rows of both. Blocks are stored in partitions of about
+    ``stored`` rows, and a task reads two of these.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    ship_package(spark)
+    # One row per key: a bounded table (keys are a single value or categories).
+    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    n = sizes.agg(F.sum("n")).first()[0] or 0
+    partitions = max(math.ceil(n / stored), math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism)))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / block))
+    packed = T.StructType([rows.schema["key"], T.StructField("ids", T.BinaryType()), T.StructField("vecs", T.BinaryType())])
+    blocks = (rows.join(F.broadcast(sizes), "key").select("key", part.alias("part"), "id", "vec")
+              .groupBy("key", "part").applyInPandas(_pack, packed)
+              .coalesce(partitions).withColumn("block", F.monotonically_increasing_id()).checkpoint())
+    others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in blocks.columns])
+    # Each pair of partitions is a task that reads the stored blocks, without a shuffle.
+    pairs = blocks.hint("shuffle_replicate_nl").join(
+        others, (F.col("key") == F.col("other_key")) & (F.col("block") <= F.col("other_block")))
+
+    def found(best: tuple[list, list, list]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.float64())
+        return pa.RecordBatch.from_arrays(list(map(pa.array, best, kinds)), PAIR_SCHEMA.names)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for same, *values in zip(*batch.columns):
+                ids, vecs, other_ids, other_vecs = map(_unpack, values)
+                sims = _unit(vecs) @ _unit(other_vecs).T
+                sims = sims if digits is None else np.round(sims, digits)
+                yield found(_best(sims, ids, other_ids, k))
+                if not same.as_py():
+                    yield found(_best(np.ascontiguousarray(sims.T), other_ids, ids, k))
+
+    same = (F.col("block") == F.col("other_block")).alias("same")
+    return pairs.select(same, "ids", "vecs", "other_ids", "other_vecs").mapInArrow(compare, PAIR_SCHEMA)
+
+
 def merge_top(pairs: DataFrame, k: int) -> DataFrame:
     """(id, rank, other_id, similarity): the ``k`` best per id, ties by other id."""
     ranked = top_k(pairs, k, [F.col("similarity").desc(), F.col("other_id").asc()], partition_by=["id"])
@@ -92,4 +157,4 @@ def merge_top(pairs: DataFrame, k: int) -> DataFrame:
 def exact(vectors: DataFrame, k: int = 5, block: int = 1024) -> DataFrame:
     """Exact top-``k`` cosine neighbours of every row among all other rows."""
     v = vectors.select(F.lit(0).alias("key"), "id", F.col("embedding").alias("vec"))
-    return merge_top(tiled_pairs(v, v, k, block), k)
+    return merge_top(mutual_pairs(v, k, block), k)

@@ -44,7 +44,7 @@ def related_articles_by_category(spark: SparkSession, root: str, k: int = 5) ->
               & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))))
     a = a.filter(usable)
     vectors = a.select(F.col("category").alias("key"), "id", F.col("embedding").alias("vec"))
-    best = nb.merge_top(nb.tiled_pairs(vectors, vectors, k, digits=6), k)
+    best = nb.merge_top(nb.mutual_pairs(vectors, k, digits=6), k)
     return best.join(a.select("id", "category"), "id").select("id", "category", "rank", "other_id", "similarity")
 
 

@@ -22,6 +22,25 @@ def test_exact_neighbours_match_brute_force(spark):
         assert np.allclose(row.similarity, sims[i, order])
 
 
+
+def test_exact_search_does_not_copy_vectors_for_each_tile(spark):
+    df = spark.range(40).selectExpr("id", "array(sin(id), cos(id)) embedding")
+    plan = neighbours.exact(df, k=2, block=4)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+
+
+def test_rows_of_a_key_are_compared_with_each_other_only(spark):
+    rng = np.random.default_rng(5)
+    vecs, keys = rng.normal(size=(90, 6)), rng.choice(["a", "b", "c"], 90, p=[0.7, 0.2, 0.1])
+    df = spark.createDataFrame([(str(key), i, v.tolist()) for i, (key, v) in enumerate(zip(keys, vecs))], "key string, id long, vec array<double>")
+    got = neighbours.merge_top(neighbours.mutual_pairs(df, 3, block=8), 3).orderBy("id", "rank").collect()
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    want = []
+    for i in range(90):
+        others = [j for j in np.argsort(-(unit @ unit[i])) if j != i and keys[j] == keys[i]][:3]
+        want += [(i, rank, int(j)) for rank, j in enumerate(others, 1)]
+    assert [(r.id, r.rank, r.other_id) for r in got] == want
+
 def test_textrank_is_the_fixed_point():
     toks = "a b c a d e e f".split()
     s = pagerank_tokens(toks)
